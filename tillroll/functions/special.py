@@ -47,3 +47,18 @@ def series_terms(first_ratio_scale: Column, z: Column, cap: int = 20000) -> Colu
     neg_log_z = -F.log(F.greatest(z, F.lit(1e-300)))
     need = (F.lit(40.0) + F.greatest(first_ratio_scale, F.lit(0.0)) * F.lit(3.0)) / F.greatest(neg_log_z, F.lit(1e-6))
     return F.least(F.lit(cap), F.greatest(F.lit(8), F.ceil(need + first_ratio_scale).cast("int") + F.lit(8)))
+
+
+def np_log_gamma(z):
+    """Vectorised ln Γ(z) for z > 0 (numpy twin of ``log_gamma`` for use inside tasks)."""
+    import numpy as np
+
+    z = np.asarray(z, dtype=float)
+    prod = z.copy()
+    for k in range(1, _SHIFT):
+        prod = prod * (z + k)
+    w = z + _SHIFT
+    inv = 1.0 / w
+    inv2 = inv * inv
+    series = inv * (1 / 12 - inv2 * (1 / 360 - inv2 * (1 / 1260 - inv2 * (1 / 1680))))
+    return (w - 0.5) * np.log(w) - w + _HALF_LOG_2PI + series - np.log(prod)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import ORDER_TIME_LAYOUTS
-from tillroll.functions.special import hyp2f1, log_gamma, series_terms
+from tillroll.functions.special import hyp2f1, np_log_gamma, series_terms
 from tillroll.operators.fitting import PenalisedFit
 from tillroll.operators.indexing import ordered_index
 
@@ -73,15 +73,21 @@ def _softplus(z: Column) -> Column:
     return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
 
 
-def bgnbd_loglik(p: Mapping[str, Column], x: Column, tx: Column, t: Column) -> Column:
-    """Per-customer BG/NBD log-likelihood (x integer; the Beta/Gamma ratios are exact)."""
-    r, alpha, a, b = p["r"], p["alpha"], p["a"], p["b"]
-    xd = x.cast("double")
-    head = (log_gamma(r + xd) - log_gamma(r) + log_gamma(b + xd) - log_gamma(b)
-            - log_gamma(a + b + xd) + log_gamma(a + b)
-            + r * F.log(alpha) - (r + xd) * F.log(alpha + t))
-    z = F.log(a) - F.log(b + xd - F.lit(1.0)) + (r + xd) * (F.log(alpha + t) - F.log(alpha + tx))
-    return head + F.when(x > 0, _softplus(z)).otherwise(F.lit(0.0))
+def bgnbd_loglik_np(pdf, p):
+    """Per-customer BG/NBD log-likelihood for a pandas batch (columns x, tx, t_obs) and
+    arrays of trial parameters; returns a (rows x points) array. x is an integer, so
+    the Beta/Gamma ratios are exact log-gamma differences."""
+    import numpy as np
+
+    x = pdf["x"].to_numpy(dtype=float)[:, None]
+    tx = pdf["tx"].to_numpy(dtype=float)[:, None]
+    t = pdf["t_obs"].to_numpy(dtype=float)[:, None]
+    r, alpha, a, b = (np.asarray(p[n], dtype=float)[None, :] for n in BGNBD_PARAMS)
+    ll = (np_log_gamma(r + x) - np_log_gamma(r) + np_log_gamma(b + x) - np_log_gamma(b)
+          - np_log_gamma(a + b + x) + np_log_gamma(a + b) + r * np.log(alpha) - (r + x) * np.log(alpha + t))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        z = np.log(a) - np.log(np.where(x > 0, b + x - 1.0, 1.0)) + (r + x) * (np.log(alpha + t) - np.log(alpha + tx))
+    return ll + np.where(x > 0, np.logaddexp(0.0, z), 0.0)
 
 
 def bgnbd_expected(p: Mapping[str, Column], x: Column, tx: Column, t_obs: Column, horizon: Column) -> Column:
@@ -102,13 +108,17 @@ def bgnbd_expected(p: Mapping[str, Column], x: Column, tx: Column, t_obs: Column
     return F.when(x > 0, num * F.exp(-_softplus(lz))).otherwise(num)
 
 
-def gg_loglik(p: Mapping[str, Column], x: Column, m: Column) -> Column:
-    """Per-customer Gamma-Gamma log-likelihood of the mean spend m over x repeat days."""
-    pp, q, g = p["p"], p["q"], p["gamma"]
-    xd = x.cast("double")
-    px = pp * xd
-    return (log_gamma(px + q) - log_gamma(px) - log_gamma(q) + q * F.log(g)
-            + (px - F.lit(1.0)) * F.log(m) + px * F.log(xd) - (px + q) * F.log(g + xd * m))
+def gg_loglik_np(pdf, p):
+    """Per-customer Gamma-Gamma log-likelihood of mean spend m over x repeat days for a
+    pandas batch (columns x, m) and arrays of trial parameters (rows x points)."""
+    import numpy as np
+
+    x = pdf["x"].to_numpy(dtype=float)[:, None]
+    m = pdf["m"].to_numpy(dtype=float)[:, None]
+    pp, q, g = (np.asarray(p[n], dtype=float)[None, :] for n in GG_PARAMS)
+    px = pp * x
+    return (np_log_gamma(px + q) - np_log_gamma(px) - np_log_gamma(q) + q * np.log(g)
+            + (px - 1.0) * np.log(m) + px * np.log(x) - (px + q) * np.log(g + x * m))
 
 
 def _param_cols(df: DataFrame, params, names) -> tuple[DataFrame, dict[str, Column]]:
@@ -170,10 +180,8 @@ def fit_bgnbd(rfm: DataFrame, penalty: float = BGNBD_PENALTY, max_iter: int = 80
     """Per tenant penalised ML estimate of (r, alpha, a, b); returns a list of FitResult."""
     data = _fit_frame(rfm, ["x", "tx", "t_obs"]).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["tenant"]: r["c"] for r in data.groupBy("tenant").agg(F.sum("n").alias("c")).collect()}
-    fitter = PenalisedFit(data, "tenant", BGNBD_PARAMS,
-                          lambda p: bgnbd_loglik(p, F.col("x"), F.col("tx").cast("double"),
-                                                 F.col("t_obs").cast("double")),
-                          penalty, start=[1.0, 1.0, 1.0, 1.0], max_iter=max_iter)
+    fitter = PenalisedFit(data, "tenant", BGNBD_PARAMS, bgnbd_loglik_np, penalty,
+                          start=[1.0, 1.0, 1.0, 1.0], max_iter=max_iter)
     return fitter.fit(sorted(counts), counts)
 
 
@@ -182,9 +190,8 @@ def fit_gamma_gamma(rfm: DataFrame, penalty: float = GG_PENALTY, max_iter: int =
     returning = rfm.filter((F.col("x") > 0) & (F.col("m") > 0))
     data = _fit_frame(returning, ["x", "m"]).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["tenant"]: r["c"] for r in data.groupBy("tenant").agg(F.sum("n").alias("c")).collect()}
-    fitter = PenalisedFit(data, "tenant", GG_PARAMS,
-                          lambda p: gg_loglik(p, F.col("x"), F.col("m")),
-                          penalty, start=[1.0, 1.0, 1.0], max_iter=max_iter)
+    fitter = PenalisedFit(data, "tenant", GG_PARAMS, gg_loglik_np, penalty,
+                          start=[1.0, 1.0, 1.0], max_iter=max_iter)
     return fitter.fit(sorted(counts), counts)
 
 
