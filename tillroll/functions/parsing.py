@@ -30,7 +30,11 @@ def parse_order_time(c: Column) -> Column:
     Impossible calendar dates ('2018-02-30 10:00:00') and any other text give null.
     Two-digit years are 20yy; a bare date means midnight.
     """
-    t = trim_blanks(c)
+    return parse_order_time_trimmed(trim_blanks(c))
+
+
+def parse_order_time_trimmed(t: Column) -> Column:
+    """``parse_order_time`` of a text already trimmed."""
     out = None
     for regex, pattern in ORDER_TIME_LAYOUTS:
         parsed = F.when(t.rlike(regex), _ts(t, pattern))
@@ -46,7 +50,11 @@ def parse_iso_time(c: Column) -> Column:
 
 def parse_decimal(c: Column) -> Column:
     """Trimmed text read as an optionally signed decimal number, else null ('1,280' is null)."""
-    t = trim_blanks(c)
+    return parse_decimal_trimmed(trim_blanks(c))
+
+
+def parse_decimal_trimmed(t: Column) -> Column:
+    """``parse_decimal`` of a text already trimmed."""
     return F.when(t.rlike(DECIMAL), t.try_cast("double"))
 
 

@@ -40,6 +40,23 @@ class FitResult:
     iterations: int = 0
 
 
+def _ship_kernel(fn) -> None:
+    """Send the likelihood kernel (and the modules it uses from this package) to the
+    Python workers by value, so the fit also runs where the package is not installed
+    on the executors."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    for name in {fn.__module__, __name__, "tillroll.functions.special"}:
+        module = sys.modules.get(name)
+        if module is not None and name.startswith("tillroll"):
+            try:
+                cloudpickle.register_pickle_by_value(module)
+            except ValueError:
+                pass
+
+
 def _stencil(theta: np.ndarray, h: float) -> list[np.ndarray]:
     d = len(theta)
     pts = [theta.copy()]
@@ -96,6 +113,7 @@ class PenalisedFit:
 
     def _evaluate(self, points: dict[tuple[str, int], np.ndarray]) -> dict[tuple[str, int], float]:
         """Objective at every (group, point id) in one Spark job."""
+        _ship_kernel(self.loglik)
         group, names, loglik = self.group, self.names, self.loglik
         per_group: dict[str, tuple[list[int], np.ndarray]] = {}
         for (g, pid), theta in points.items():

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import parse_decimal, parse_order_time
-from tillroll.functions.phones import phone_key
+from tillroll.functions.parsing import parse_decimal_trimmed, parse_order_time_trimmed
+from tillroll.functions.phones import phone_key, trim_blanks
+from tillroll.sources.tables import spread
 
 # The canonical roles a list column can be mapped to.
 ROLES = ("buyer_name", "phone", "order_date", "product_name", "amount")
@@ -73,21 +74,28 @@ def canonical_lines(order_uploads: DataFrame, column_maps: DataFrame, upload_fil
     The mapping and catalog tables hold one row per upload, so Catalyst/AQE broadcast
     them by their measured size and the large order table is never shuffled here.
     """
-    raw_cols = [c for c in order_uploads.columns]
+    # Only columns that some mapping names can hold a role: the rest are never read
+    # (the distinct source column names form a set bounded by the raw file layout).
+    named = {r[0] for r in column_maps.select("source_column").distinct().collect()}
+    raw_cols = [c for c in order_uploads.columns if c in named]
     maps = mapping_by_upload(column_maps)
     catalog = upload_files.select("upload_id", "tenant")
-    lines = order_uploads.join(catalog, "upload_id", "inner").join(maps, "upload_id", "left")
-    picked = {r: _pick(raw_cols, F.col(f"{r}_col")) for r in ROLES}
-    return lines.select(
-        F.col("tenant"),
-        F.col("upload_id").cast("bigint").alias("upload_id"),
-        F.col("line_no").cast("int").alias("line_no"),
-        phone_key(picked["phone"]).alias("phone"),
-        picked["phone"].alias("phone_text"),
-        picked["buyer_name"].alias("buyer_name"),
-        picked["product_name"].alias("product_name"),
-        picked["order_date"].alias("date_text"),
-        parse_order_time(picked["order_date"]).alias("order_date"),
-        picked["amount"].alias("amount_text"),
-        parse_decimal(picked["amount"]).alias("amount"),
+    lines = spread(order_uploads).join(catalog, "upload_id", "inner").join(maps, "upload_id", "left")
+    # Stage 1: pick each role's raw text. Stage 2 types them; keeping the stages apart
+    # keeps every generated method small enough for whole-stage code generation.
+    picked = lines.select(
+        "tenant", F.col("upload_id").cast("bigint").alias("upload_id"), F.col("line_no").cast("int").alias("line_no"),
+        *[_pick(raw_cols, F.col(f"{r}_col")).alias(f"_{r}") for r in ROLES])
+    trimmed = picked.select("*", trim_blanks(F.col("_order_date")).alias("_date_t"),
+                            trim_blanks(F.col("_amount")).alias("_amount_t"))
+    return trimmed.select(
+        "tenant", "upload_id", "line_no",
+        phone_key(F.col("_phone")).alias("phone"),
+        F.col("_phone").alias("phone_text"),
+        F.col("_buyer_name").alias("buyer_name"),
+        F.col("_product_name").alias("product_name"),
+        F.col("_order_date").alias("date_text"),
+        parse_order_time_trimmed(F.col("_date_t")).alias("order_date"),
+        F.col("_amount").alias("amount_text"),
+        parse_decimal_trimmed(F.col("_amount_t")).alias("amount"),
     )
