@@ -109,8 +109,9 @@ def contactable_recipients(spark, base, today: str = "2019-07-01"):
 _ENC = "replace(url_encode(regexp_replace({c}, '\\s+', '', 'g')), '+', '%20')"
 
 BUILD_CAMPAIGN_SQL = f"""
-WITH r AS (SELECT segment_id, arg_min(line_no, line_no) AS line_no, arg_min(buyer_name, line_no) AS buyer_name, phone
-           FROM segment_rows WHERE phone IS NOT NULL GROUP BY segment_id, phone),
+WITH r AS (SELECT segment_id, line_no, buyer_name, phone FROM (
+             SELECT *, row_number() OVER (PARTITION BY segment_id, phone ORDER BY line_no, buyer_name NULLS FIRST) AS rn
+             FROM segment_rows WHERE phone IS NOT NULL) WHERE rn = 1),
 j AS (SELECT m.campaign_id, r.line_no, r.buyer_name, r.phone,
         m.base_url || CASE WHEN contains(m.base_url, '?') THEN '&' ELSE '?' END || 'utm_source=cx-' || m.campaign_id
         || CASE WHEN coalesce(length({_ENC.format(c='m.campaign_name')}), 0) > 0 THEN '&utm_campaign=' || {_ENC.format(c='m.campaign_name')} ELSE '' END
@@ -162,8 +163,9 @@ FROM message_rows r LEFT JOIN best b ON r.campaign_id = b.campaign_id AND r.line
 _LARGEST = "(SELECT campaign_id FROM message_rows GROUP BY campaign_id ORDER BY count(*) DESC, campaign_id LIMIT 1)"
 
 EXPORT_CONTACTS_SQL = f"""
-SELECT arg_min(buyer_name, line_no) AS buyer_name, phone, arg_min(link, line_no) AS link, arg_min(message, line_no) AS message
-FROM message_rows WHERE campaign_id = {_LARGEST} AND phone IS NOT NULL GROUP BY phone
+SELECT buyer_name, phone, link, message FROM (
+  SELECT *, row_number() OVER (PARTITION BY phone ORDER BY line_no) AS rn
+  FROM message_rows WHERE campaign_id = {_LARGEST} AND phone IS NOT NULL) WHERE rn = 1
 """
 
 DISPATCH_SUBSET_SQL = f"""
