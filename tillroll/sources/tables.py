@@ -52,3 +52,22 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df._jdf.rdd().getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def stream_source(spark: SparkSession, source: str) -> str:
+    """Path a file stream can watch: a landing folder as it is; a single file as a glob
+    (file streams watch folders or globs, not single files)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        return source + "*"
+    return source
+
+
+def stream_reader(spark: SparkSession, source: str, files_per_trigger: int | None = None):
+    """A Parquet stream reader with the schema of the files already in ``source``."""
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader
