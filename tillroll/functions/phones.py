@@ -17,9 +17,20 @@ def is_digits(c: Column) -> Column:
     return c.rlike(DIGITS)
 
 
+# White-space characters removed around values: space, tab, line feed, carriage
+# return, form feed.
+WHITESPACE = " \t\n\r\f"
+
+
 def trim_blanks(c: Column) -> Column:
-    """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding white space (native trim, no regular expression)."""
+    return F.trim(c, F.lit(WHITESPACE))
+
+
+def drop_one_suffix(c: Column, suffix: str) -> Column:
+    """The text without one trailing ``suffix`` (unchanged when it does not end so)."""
+    return F.when(c.endswith(suffix), F.substring(c, F.lit(1), F.length(c) - len(suffix))) \
+        .otherwise(c)
 
 
 def phone_key(c: Column) -> Column:
@@ -28,13 +39,13 @@ def phone_key(c: Column) -> Column:
     Trim white space, drop one trailing '.0', drop all leading zeros; the key is null
     unless what remains is one or more ASCII digits ('0', 'n/a', '+886...' give null).
     """
-    t = F.regexp_replace(F.regexp_replace(trim_blanks(c), r"\.0$", ""), r"^0+", "")
+    t = F.ltrim(drop_one_suffix(trim_blanks(c), ".0"), F.lit("0"))
     return F.when(is_digits(t), t)
 
 
 def digits_key(c: Column) -> Column:
     """Key of an already clean phone field: leading zeros removed, null unless digits."""
-    t = F.regexp_replace(c, r"^0+", "")
+    t = F.ltrim(c, F.lit("0"))
     return F.when(is_digits(t), t)
 
 

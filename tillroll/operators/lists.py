@@ -19,7 +19,8 @@ from tillroll.operators.ingest import MASTER_COLUMNS, dedupe_first
 MERGE_KEY = ("phone", "buyer_name", "product_name", "date_text", "amount_text")
 
 
-def merge_lists(lines: DataFrame, upload_ids: Sequence[int] | DataFrame | None = None) -> DataFrame:
+def merge_lists(lines: DataFrame, upload_ids: Sequence[int] | DataFrame | None = None,
+                upload_bound: int | None = None) -> DataFrame:
     """One canonical list from several uploads without repeated rows.
 
     Rows equal in (phone, buyer_name, product_name, date_text, amount_text), nulls
@@ -32,7 +33,7 @@ def merge_lists(lines: DataFrame, upload_ids: Sequence[int] | DataFrame | None =
         chosen = lines.join(upload_ids.select("upload_id").distinct(), "upload_id", "left_semi")
     elif upload_ids is not None:
         chosen = lines.filter(F.col("upload_id").isin(list(upload_ids)))
-    return dedupe_first(chosen.select(*MASTER_COLUMNS), key=MERGE_KEY)
+    return dedupe_first(chosen.select(*MASTER_COLUMNS), key=MERGE_KEY, upload_bound=upload_bound)
 
 
 def reserve_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

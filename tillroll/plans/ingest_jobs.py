@@ -15,8 +15,13 @@ def lines_of(spark: SparkSession, base: str) -> DataFrame:
     return mapping.canonical_lines(t.order_uploads, t.column_maps, t.upload_files)
 
 
+def upload_bound(spark: SparkSession, base: str) -> int:
+    """Number of uploads in the catalog (bounds every per-upload table)."""
+    return Tables(spark, base).upload_files.count()
+
+
 def master_of(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.build_master(lines_of(spark, base))
+    return ingest.build_master(lines_of(spark, base), upload_bound(spark, base))
 
 
 def canonical_order_lines(spark: SparkSession, base: str) -> DataFrame:

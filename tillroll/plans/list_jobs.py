@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import lists
-from tillroll.plans.ingest_jobs import CANONICAL_ORDER_LINES_SQL, lines_of, _PHONE_KEY
+from tillroll.plans.ingest_jobs import CANONICAL_ORDER_LINES_SQL, lines_of, upload_bound, _PHONE_KEY
 from tillroll.sources.tables import Tables
 
 MESSAGE_COLUMNS = ["campaign_id", "line_no", "buyer_name", "phone", "message", "user_label"]
@@ -14,7 +14,7 @@ MESSAGE_COLUMNS = ["campaign_id", "line_no", "buyer_name", "phone", "message", "
 
 def merge_lists(spark: SparkSession, base: str, upload_ids=None) -> DataFrame:
     """Merge the chosen uploads (default: every upload) into one list without repeats."""
-    return lists.merge_lists(lines_of(spark, base), upload_ids)
+    return lists.merge_lists(lines_of(spark, base), upload_ids, upload_bound(spark, base))
 
 
 def distinct_products(spark, base):
