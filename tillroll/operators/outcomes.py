@@ -173,3 +173,25 @@ def results_by_medium(measured: DataFrame, message_lists: DataFrame) -> DataFram
     return agg.select("tenant", "medium", *[F.col(c).cast("bigint").alias(c) for c in
                                             ("campaigns", "recipients", "delivered", "clicks", "transactions", "revenue")],
                       F.when(F.col("recipients") > 0, F.col("clicks") / F.col("recipients")).alias("click_rate"))
+
+
+KPI_COLUMNS = ("clicks", "transactions", "revenue")
+
+
+def update_results(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Send results after a measuring run: one row per campaign; the new delivery
+    counters always apply, while the KPIs of a campaign keep their old values when the
+    new ones are all zero and old ones exist (a failed traffic fetch must not wipe them)."""
+    if old is None:
+        return new
+    o = old.select("campaign_id", *[F.col(c).alias(f"_old_{c}") for c in KPI_COLUMNS])
+    j = new.join(o, "campaign_id", "left")
+    all_zero = F.lit(True)
+    for c in KPI_COLUMNS:
+        all_zero = all_zero & (F.col(c) == 0)
+    has_old = F.col("_old_clicks").isNotNull()
+    keep = all_zero & has_old
+    kept = j.select(*[F.when(keep, F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c) if c in KPI_COLUMNS else F.col(c)
+                      for c in new.columns])
+    untouched = old.join(new.select("campaign_id"), "campaign_id", "left_anti").select(*new.columns)
+    return kept.unionByName(untouched)
