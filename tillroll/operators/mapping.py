@@ -74,10 +74,14 @@ def canonical_lines(order_uploads: DataFrame, column_maps: DataFrame, upload_fil
     The mapping and catalog tables hold one row per upload, so Catalyst/AQE broadcast
     them by their measured size and the large order table is never shuffled here.
     """
-    # Only columns that some mapping names can hold a role: the rest are never read
-    # (the distinct source column names form a set bounded by the raw file layout).
-    named = {r[0] for r in column_maps.select("source_column").distinct().collect()}
-    raw_cols = [c for c in order_uploads.columns if c in named]
+    # A role can only hold a column that some mapping names for that role: each role's
+    # pick reads those columns only, so a pass that needs one role (the phone check)
+    # reads one or two raw columns. The (role, column) pairs form a set bounded by the
+    # raw file layout, not by the data.
+    named: dict[str, set[str]] = {}
+    for role, col in column_maps.select("role", "source_column").distinct().collect():
+        named.setdefault(role, set()).add(col)
+    raw_cols = {r: [c for c in order_uploads.columns if c in named.get(r, set())] for r in ROLES}
     maps = mapping_by_upload(column_maps)
     catalog = upload_files.select("upload_id", "tenant")
     lines = spread(order_uploads).join(catalog, "upload_id", "inner").join(maps, "upload_id", "left")
@@ -85,7 +89,7 @@ def canonical_lines(order_uploads: DataFrame, column_maps: DataFrame, upload_fil
     # keeps every generated method small enough for whole-stage code generation.
     picked = lines.select(
         "tenant", F.col("upload_id").cast("bigint").alias("upload_id"), F.col("line_no").cast("int").alias("line_no"),
-        *[_pick(raw_cols, F.col(f"{r}_col")).alias(f"_{r}") for r in ROLES])
+        *[_pick(raw_cols[r], F.col(f"{r}_col")).alias(f"_{r}") for r in ROLES])
     trimmed = picked.select("*", trim_blanks(F.col("_order_date")).alias("_date_t"),
                             trim_blanks(F.col("_amount")).alias("_amount_t"))
     return trimmed.select(

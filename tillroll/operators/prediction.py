@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import ORDER_TIME_LAYOUTS
@@ -159,16 +159,17 @@ def score_table(expected: DataFrame, value: DataFrame) -> DataFrame:
 
 
 def top_prospects(scores: DataFrame, statuses: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` due customers per tenant with the highest purchase probability.
+    """The ``n`` due customers per tenant with the highest purchase probability (ties
+    by phone).
 
-    Top-n per tenant is a bounded selection: a window ``row_number`` over (tenant)
-    ordered by probability keeps at most n rows per tenant after the sort, and the
-    per-tenant groups are the tenant's due customers only."""
+    Written as ``row_number() <= n`` over the tenant, which Spark plans as a partial
+    top-n in every task before the shuffle (WindowGroupLimit): at most n rows per task
+    and tenant cross the network, however many customers a tenant has."""
     due = statuses.filter(F.col("status") == "due").select(*CUSTOMER)
     cand = scores.join(due, list(CUSTOMER), "left_semi")
-    ranked = ordered_index(cand, [F.col("p_buy").desc_nulls_last(), F.col("phone").asc()], group=["tenant"],
-                           name="_r")
-    return ranked.filter(F.col("_r") < n).select(*CUSTOMER, "p_buy", "avg_value")
+    w = Window.partitionBy("tenant").orderBy(F.col("p_buy").desc_nulls_last(), F.col("phone").asc())
+    return cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).select(
+        *CUSTOMER, "p_buy", "avg_value")
 
 
 def _fit_frame(rows: DataFrame, features: list[str]) -> DataFrame:

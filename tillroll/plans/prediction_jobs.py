@@ -21,8 +21,11 @@ def transactions_of(spark, base):
     return pr.clean_transactions(master_of(spark, base))
 
 
-def rfm_of(spark, base):
-    return pr.rfm_summary(transactions_of(spark, base))
+def rfm_of(spark, base, reuse: bool = False):
+    """RFM summary of the tables; ``reuse`` persists it (one row per customer) for jobs
+    that read it several times, instead of recomputing it from the raw orders."""
+    rfm = pr.rfm_summary(transactions_of(spark, base))
+    return rfm.persist(StorageLevel.MEMORY_AND_DISK) if reuse else rfm
 
 
 def clean_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +71,7 @@ def _scores(rfm, bg, gg, horizon):
 
 def score_table(spark, base, bg=None, gg=None, horizon: int = HORIZON_DAYS):
     """Purchase probability (capped at one, as percent) and expected value, ranked per tenant."""
-    return _scores(rfm_of(spark, base), bg or BGNBD_DEFAULTS, gg or GG_DEFAULTS, horizon)
+    return _scores(rfm_of(spark, base, reuse=True), bg or BGNBD_DEFAULTS, gg or GG_DEFAULTS, horizon)
 
 
 def cooling_off_split(spark, base, today: str = TODAY):
@@ -79,7 +82,7 @@ def cooling_off_split(spark, base, today: str = TODAY):
 
 def next_contact_dates(spark, base, today: str = TODAY):
     """New earliest contact date of due customers: purchase cycle x engagement factor."""
-    rfm = rfm_of(spark, base)
+    rfm = rfm_of(spark, base, reuse=True)
     cur = ledger.current_ledger(Tables(spark, base).contact_ledger)
     due = ledger.cooling_off_split(rfm, cur, today).filter(F.col("status") == "due")
     return ledger.next_contact_dates(due, pr.purchase_cycle(rfm), ledger.engagement_level(cur), today)
@@ -87,7 +90,7 @@ def next_contact_dates(spark, base, today: str = TODAY):
 
 def refresh_ledger(spark, base, today: str = TODAY, keep_unmatched: bool = True):
     """Ledger rewrite: due customers get their new date, the others keep theirs."""
-    rfm = rfm_of(spark, base)
+    rfm = rfm_of(spark, base, reuse=True)
     cur = ledger.current_ledger(Tables(spark, base).contact_ledger)
     statuses = ledger.cooling_off_split(rfm, cur, today)
     due = statuses.filter(F.col("status") == "due")
@@ -97,7 +100,7 @@ def refresh_ledger(spark, base, today: str = TODAY, keep_unmatched: bool = True)
 
 def top_prospects(spark, base, today: str = TODAY, n: int = 100, horizon: int = HORIZON_DAYS, bg=None, gg=None):
     """The n due customers per tenant most likely to buy within the horizon."""
-    rfm = rfm_of(spark, base)
+    rfm = rfm_of(spark, base, reuse=True)
     cur = ledger.current_ledger(Tables(spark, base).contact_ledger)
     statuses = ledger.cooling_off_split(rfm, cur, today)
     return pr.top_prospects(_scores(rfm, bg or BGNBD_DEFAULTS, gg or GG_DEFAULTS, horizon), statuses, n)
@@ -106,7 +109,7 @@ def top_prospects(spark, base, today: str = TODAY, n: int = 100, horizon: int =
 def predict_next_purchase(spark, base, today: str = TODAY, n: int = 100, horizon: int = HORIZON_DAYS):
     """Fit both models per tenant, score the customers due for contact and list the top n.
     Tenants whose fit does not converge give no rows."""
-    rfm = rfm_of(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    rfm = rfm_of(spark, base, reuse=True)
     bg = pr.fits_frame(spark, pr.fit_bgnbd(rfm), pr.BGNBD_PARAMS).filter("converged")
     gg = pr.fits_frame(spark, pr.fit_gamma_gamma(rfm), pr.GG_PARAMS).filter("converged")
     cur = ledger.current_ledger(Tables(spark, base).contact_ledger)
