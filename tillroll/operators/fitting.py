@@ -97,7 +97,7 @@ class PenalisedFit:
     def __init__(self, data: DataFrame, group: str, names: Sequence[str],
                  loglik: Callable[[pd.DataFrame, dict[str, np.ndarray]], np.ndarray], penalty: float,
                  start: Sequence[float] | None = None, step: float = 1e-4, max_iter: int = 60,
-                 tol: float = 1e-10):
+                 tol: float = 1e-10, max_step: float = 2.0):
         # Every evaluation is a new small job over ``data``: cut the lineage once, into
         # the cluster's shared checkpoint folder so a lost executor costs nothing.
         checkpoint_dir(data.sparkSession)
@@ -108,6 +108,7 @@ class PenalisedFit:
         self.penalty = penalty
         self.start = np.log(np.array(start if start is not None else [1.0] * len(self.names), dtype=float))
         self.h = step
+        self.max_step = max_step  # largest move of one step in log space
         self.max_iter = max_iter
         self.tol = tol
 
@@ -159,7 +160,7 @@ class PenalisedFit:
             w = np.maximum(w, 1e-10 * scale) + mu * scale
             s[free] = -V @ ((V.T @ gf) / w)
         norm = float(np.linalg.norm(s))
-        s = s * (2.0 / norm) if norm > 2.0 else s
+        s = s * (self.max_step / norm) if norm > self.max_step else s
         return np.clip(theta + s, LOG_LOWER, LOG_UPPER) - theta
 
     def fit(self, groups: Sequence[str], counts: dict[str, int]) -> list[FitResult]:

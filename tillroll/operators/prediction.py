@@ -181,8 +181,9 @@ def fit_bgnbd(rfm: DataFrame, penalty: float = BGNBD_PENALTY, max_iter: int = 80
     """Per tenant penalised ML estimate of (r, alpha, a, b); returns a list of FitResult."""
     data = _fit_frame(rfm, ["x", "tx", "t_obs"]).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["tenant"]: r["c"] for r in data.groupBy("tenant").agg(F.sum("n").alias("c")).collect()}
+    # a and b often run to 0 (a boundary optimum): long steps reach it sooner.
     fitter = PenalisedFit(data, "tenant", BGNBD_PARAMS, bgnbd_loglik_np, penalty,
-                          start=[1.0, 1.0, 1.0, 1.0], max_iter=max_iter)
+                          start=[1.0, 1.0, 1.0, 1.0], max_iter=max_iter, max_step=5.0)
     return fitter.fit(sorted(counts), counts)
 
 
