@@ -181,3 +181,23 @@ SELECT u.tenant, u.uploads, u.rejected, coalesce(r.rows, 0) AS rows, coalesce(cs
   CAST(coalesce(cs.orders, 0) AS BIGINT) AS orders, coalesce(r.revenue, 0.0) AS revenue, coalesce(cs.repeat_customers, 0) AS repeat_customers
 FROM u LEFT JOIN r ON u.tenant = r.tenant LEFT JOIN cs ON u.tenant = cs.tenant
 """
+
+
+def channel_monthly_revenue(spark, base):
+    """Per tenant, sales channel and month of order: master rows, distinct customers and
+    revenue, for the upload overview chart (channel text exactly as uploaded)."""
+    master = master_of(spark, base).filter(F.col("order_date").isNotNull())
+    rows = master.join(Tables(spark, base).upload_files.select("upload_id", "channel"), "upload_id", "left")
+    month = F.to_date(F.date_trunc("month", F.col("order_date")))
+    return rows.groupBy("tenant", "channel", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("phone").alias("customers"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"))
+
+
+CHANNEL_MONTHLY_REVENUE_SQL = f"""
+WITH m AS ({INGEST_ORDER_UPLOAD_SQL})
+SELECT m.tenant, f.channel, CAST(date_trunc('month', m.order_date) AS DATE) AS month, count(*) AS rows,
+  count(DISTINCT m.phone) AS customers, coalesce(sum(m.amount), 0.0) AS revenue
+FROM m LEFT JOIN upload_files f ON m.upload_id = f.upload_id
+WHERE m.order_date IS NOT NULL GROUP BY ALL
+"""
