@@ -96,28 +96,33 @@ def gateway_records(plan: DataFrame) -> DataFrame:
     return plan.select("campaign_id", "position", "batch", dst.alias("dstaddr"), record.alias("record"))
 
 
-BRACKET = r"\[([^\[\]]*)\]"
-
-
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Message id per bracketed phone of each bulk-send reply.
 
-    The id is the text after the first '[phone]\\r\\nmsgid=' up to the next line break
+    The id is the text after the first '[phone]\r\nmsgid=' up to the next line break
     when it has exactly 10 characters; otherwise the whole text after the first
-    '[phone]' up to the next '[' (or the end). Each reply is parsed inside its own row:
-    no shuffle, one output row per distinct bracketed phone.
+    '[phone]' up to the next '[' (or the end). A reply is cut once at every '[' into
+    blocks 'phone]rest' (linear in its length); the blocks are exploded - small rows,
+    never copies of the reply - and the first block / first id block of each
+    (reply, phone) is chosen by an aggregate.
     """
-    phones = F.array_distinct(F.regexp_extract_all(F.col("reply"), F.lit(BRACKET), 1))
-    exploded = replies.select("campaign_id", "batch_no", "reply", F.explode(phones).alias("phone"))
-    tag = F.concat(F.lit("["), F.col("phone"), F.lit("]"))
-    marker = F.concat(tag, F.lit("\r\nmsgid="))
-    at_marker = F.instr(F.col("reply"), marker)
-    after_marker = F.substring(F.col("reply"), at_marker + F.length(marker), 1 << 30)
-    candidate = F.substring_index(after_marker, "\r\n", 1)
-    at_tag = F.instr(F.col("reply"), tag)
-    body = F.substring_index(F.substring(F.col("reply"), at_tag + F.length(tag), 1 << 30), "[", 1)
-    msgid = F.when((at_marker > 0) & (F.length(candidate) == 10), candidate).otherwise(body)
-    return exploded.select("campaign_id", "batch_no", "phone", msgid.alias("msgid"))
+    blocks = F.split(F.col("reply"), r"\[")
+    exploded = replies.select("campaign_id", "batch_no",
+                              F.posexplode(F.slice(blocks, 2, F.greatest(F.size(blocks) - 1, F.lit(0))))
+                              .alias("pos", "block"))
+    block = F.col("block")
+    phone = F.substring_index(block, "]", 1)
+    rest = F.substring(block, F.length(phone) + 2, F.lit(1 << 30))
+    marker = "\r\nmsgid="
+    cand = F.substring_index(F.substring(rest, len(marker) + 1, 1 << 30), "\r\n", 1)
+    tagged = (exploded.filter(block.contains("]"))
+              .select("campaign_id", "batch_no", "pos", phone.alias("phone"), rest.alias("rest"),
+                      F.when(rest.startswith(marker), cand).alias("cand")))
+    firsts = tagged.groupBy("campaign_id", "batch_no", "phone").agg(
+        F.min(F.struct("pos", "rest")).alias("_first"),
+        F.min(F.when(F.col("cand").isNotNull(), F.struct("pos", "cand"))).alias("_id"))
+    msgid = F.when(F.length(F.col("_id.cand")) == 10, F.col("_id.cand")).otherwise(F.col("_first.rest"))
+    return firsts.select("campaign_id", "batch_no", "phone", msgid.alias("msgid"))
 
 
 def attach_msgids(rows: DataFrame, parsed: DataFrame) -> DataFrame:
