@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import ORDER_TIME_LAYOUTS
+from tillroll.functions.parsing import parse_iso_or_t_time
 from tillroll.functions.special import hyp2f1, np_log_gamma, series_terms
 from tillroll.operators.fitting import PenalisedFit
 from tillroll.operators.indexing import ordered_index
@@ -33,10 +33,7 @@ def clean_transactions(master: DataFrame) -> DataFrame:
     """Master rows usable as purchases: all five fields present, amount plain digits,
     order time exactly 19 characters in an ISO layout, buyer name at most 10 characters."""
     date = F.col("date_text")
-    parsed = None
-    for regex, pattern in ORDER_TIME_LAYOUTS[:2]:
-        p = F.when(date.rlike(regex), F.try_to_timestamp(date, F.lit(pattern)).cast("timestamp_ntz"))
-        parsed = p if parsed is None else F.coalesce(parsed, p)
+    parsed = parse_iso_or_t_time(date)
     ok = (F.col("phone").isNotNull() & F.col("buyer_name").isNotNull() & F.col("product_name").isNotNull()
           & date.isNotNull() & F.col("amount_text").isNotNull()
           & F.col("amount_text").rlike(r"^[0-9]+$") & (F.length(date) == 19) & parsed.isNotNull()

@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import parse_order_time
 
 CUSTOMER = ("tenant", "phone")
 
@@ -289,8 +288,7 @@ def customer_profile(rows: DataFrame, as_of: str) -> DataFrame:
         F.coalesce(F.sum("_total"), F.lit(0.0)).alias("spend"),
         F.max(F.when(F.col("order_date").isNotNull(), F.coalesce(F.col("_total"), F.lit(0.0)))).alias("best_order"),
     )
-    secs = (F.unix_micros(ts_literal(as_of).cast("timestamp"))
-            - F.unix_micros(F.col("last_order").cast("timestamp"))) / F.lit(86_400_000_000)
+    secs = F.timestamp_diff("SECOND", F.col("last_order"), ts_literal(as_of)) / F.lit(86_400)
     return (prof.join(products, list(CUSTOMER), "left")
             .select(*CUSTOMER, F.col("orders").cast("bigint").alias("orders"), "first_order", "last_order",
                     "spend", "best_order", F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
