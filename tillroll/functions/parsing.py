@@ -26,7 +26,7 @@ INTEGER = r"^[+-]?[0-9]+$"
 
 
 def _int(c: Column) -> Column:
-    return c.cast("int")
+    return c.try_cast("int")
 
 
 def _from_parts(year, month, day, hour, minute, second) -> Column:
