@@ -8,8 +8,6 @@ The stored ledger is an append-only history; its current state is the latest row
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,6 +108,3 @@ def refresh_ledger(current: DataFrame, statuses: DataFrame, new_dates: DataFrame
         j = j.join(held, list(KEY), "left").filter(F.col("_new").isNotNull() | F.col("_held").isNotNull())
     return j.select(*KEY, "user_label", F.coalesce("_new", "next_contact").alias("next_contact"))
 
-
-def today_default() -> str:
-    return dt.date.today().isoformat()

@@ -88,11 +88,6 @@ def list_summary(lines: DataFrame, upload_files: DataFrame, segment_rows: DataFr
                       F.col("customers").cast("bigint").alias("customers"), "first_order", "last_order")
 
 
-def list_order(*tie_breaks: str):
-    """List order of message rows: line number, then the given tie-break columns."""
-    return ["line_no", *tie_breaks]
-
-
 def preview(rows: DataFrame, order: Sequence, group: str = "campaign_id", whole: int = 100,
             head: int = 50, tail: int = 50) -> DataFrame:
     """Per list: all rows when at most ``whole``, else the first ``head`` and last ``tail``."""

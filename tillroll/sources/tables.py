@@ -49,7 +49,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
 
