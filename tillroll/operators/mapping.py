@@ -46,6 +46,15 @@ def mapping_dictionary(column_maps: DataFrame) -> DataFrame:
             .select("tenant", "upload_id", "mapping", "first_of_tenant"))
 
 
+def apply_mapping(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """One uploaded list (for example read with ``sources.files.read_list``) in the
+    canonical role columns: each role takes its mapped source column; a role that is
+    unmapped, or mapped to a column the file lacks, is a null text column."""
+    have = set(df.columns)
+    return df.select(*[F.col(f"`{mapping[r]}`").cast("string").alias(r) if mapping.get(r) in have
+                       else F.lit(None).cast("string").alias(r) for r in ROLES])
+
+
 def upsert_mapping(column_maps: DataFrame, batch: DataFrame) -> DataFrame:
     """Insert or replace (tenant, upload_id, role) -> source_column; the batch wins.
 
