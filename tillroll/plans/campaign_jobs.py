@@ -65,10 +65,11 @@ def send_campaign(spark, base):
     return out.select("campaign_id", "line_no", "phone", F.col("new_msgid").alias("msgid"))
 
 
-def _largest_campaign(spark, base) -> str:
+def _largest_campaign(spark, base) -> str | None:
+    """The list with the most rows (ties: smallest id); None when there are no lists."""
     rows = Tables(spark, base).message_rows
     top = rows.groupBy("campaign_id").count().orderBy(F.desc("count"), "campaign_id").first()
-    return top["campaign_id"]
+    return top["campaign_id"] if top else None
 
 
 def export_contacts(spark, base, campaign_id: str | None = None):

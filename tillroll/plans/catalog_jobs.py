@@ -17,9 +17,10 @@ PERIOD_START = "2018-01-01 00:00:00"
 PERIOD_END = "2019-12-31 23:59:59"
 
 
-def _busiest_tenant(df: DataFrame) -> str:
-    """The tenant with the most rows of a catalog table (ties: smallest id)."""
-    return df.groupBy("tenant").count().orderBy(F.desc("count"), "tenant").first()["tenant"]
+def _busiest_tenant(df: DataFrame) -> str | None:
+    """The tenant with the most rows of a catalog table (ties: smallest id); None if empty."""
+    top = df.groupBy("tenant").count().orderBy(F.desc("count"), "tenant").first()
+    return top["tenant"] if top else None
 
 
 def uploads_by_channel(spark: SparkSession, base: str, channel: str = CHANNEL, tenant: str | None = None,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,10 +48,17 @@ class VersionedTable:
         return max(versions) if versions else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
+        """The given (default: latest) committed version; None when there is none or it
+        holds no rows (an empty partitioned write leaves no data files)."""
         versions = self._committed()
         if not versions:
             return None
-        return self.spark.read.parquet(versions[version if version is not None else max(versions)])
+        try:
+            return self.spark.read.parquet(versions[version if version is not None else max(versions)])
+        except AnalysisException as err:
+            if "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
 
     def commit(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> bool:
         """Write ``df`` as ``version`` unless that version is already committed."""

@@ -52,6 +52,11 @@ def start(spark: SparkSession, source: str, catalog_base: str, out_root: str, ch
     return writer.start()
 
 
-def read_master(spark: SparkSession, out_root: str) -> DataFrame | None:
+MASTER_SCHEMA = ("tenant string, upload_id bigint, line_no int, phone string, buyer_name string, "
+                 "product_name string, date_text string, order_date timestamp_ntz, amount_text string, amount double")
+
+
+def read_master(spark: SparkSession, out_root: str) -> DataFrame:
+    """The current master kept by the stream (empty before any accepted line)."""
     df = VersionedTable(spark, f"{out_root}/master").read()
-    return None if df is None else df.select(*ingest.MASTER_COLUMNS)
+    return spark.createDataFrame([], MASTER_SCHEMA) if df is None else df.select(*ingest.MASTER_COLUMNS)
