@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.phones import phone_key
 from tillroll.operators import campaign, ledger
 from tillroll.operators.indexing import ordered_index
+from tillroll.plans import ledger_jobs
 from tillroll.sources.tables import Tables
 
 # Address of the short-link service the codes are appended to.
@@ -175,3 +176,14 @@ WITH p AS (SELECT *, row_number() OVER (ORDER BY line_no, phone NULLS LAST) - 1
 SELECT campaign_id, position, line_no, buyer_name, phone, link, message, msgid, user_label FROM p
 WHERE position BETWEEN 100 AND 399 AND 399 < n
 """
+
+CONTACTABLE_RECIPIENTS_SQL = f"""
+WITH cur AS ({ledger_jobs.CURRENT_LEDGER_SQL}),
+r AS (SELECT segment_id, line_no, buyer_name, phone FROM (
+        SELECT *, row_number() OVER (PARTITION BY segment_id, phone ORDER BY line_no, buyer_name NULLS FIRST) AS rn
+        FROM segment_rows WHERE phone IS NOT NULL) WHERE rn = 1),
+k AS (SELECT r.*, f.tenant, {ledger_jobs._PHONE_KEY.format(c='r.phone')} AS key
+      FROM r JOIN segment_files f ON r.segment_id = f.segment_id)
+SELECT segment_id, line_no, buyer_name, phone FROM k
+WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.tenant = k.tenant AND c.phone = k.key AND c.next_contact >= DATE '2019-07-01')
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import ledger, prediction as pr
+from tillroll.plans import ledger_jobs
 from tillroll.plans.ingest_jobs import INGEST_ORDER_UPLOAD_SQL, master_of
 from tillroll.sources.tables import Tables
 
@@ -179,3 +180,35 @@ s AS (SELECT e.tenant, e.phone, least(e.expected, 1.0) AS p_buy, coalesce(v.valu
 SELECT tenant, phone, p_buy, printf('%.2f%%', round_even(p_buy * 100, 2)) AS p_buy_text, avg_value,
   row_number() OVER (PARTITION BY tenant ORDER BY p_buy DESC, phone) AS rank FROM s
 """
+
+_CURRENT_LEDGER = ledger_jobs.CURRENT_LEDGER_SQL
+
+COOLING_OFF_SPLIT_SQL = f"""
+WITH rfm AS ({RFM_SUMMARY_SQL}), cur AS ({_CURRENT_LEDGER})
+SELECT r.tenant, r.phone,
+  CASE WHEN EXISTS (SELECT 1 FROM cur c WHERE c.tenant = r.tenant AND c.phone = r.phone
+                    AND c.next_contact >= DATE '{TODAY}') THEN 'held' ELSE 'due' END AS status
+FROM rfm r
+"""
+
+NEXT_CONTACT_DATES_SQL = f"""
+WITH st AS ({COOLING_OFF_SPLIT_SQL}), cyc AS ({PURCHASE_CYCLE_SQL}), lvl AS ({ledger_jobs.ENGAGEMENT_LEVEL_SQL}),
+d AS (SELECT s.tenant, s.phone, CAST(round_even(coalesce(c.cycle, 0.0) * coalesce(l.factor, 0.0), 0) AS INTEGER) AS days
+      FROM st s LEFT JOIN cyc c ON s.tenant = c.tenant AND s.phone = c.phone
+      LEFT JOIN lvl l ON s.tenant = l.tenant AND s.phone = l.phone WHERE s.status = 'due')
+SELECT tenant, phone, days, CASE WHEN days > 0 THEN CAST(DATE '{TODAY}' + days AS DATE) END AS next_contact FROM d
+"""
+
+REFRESH_LEDGER_SQL = f"""
+WITH cur AS ({_CURRENT_LEDGER}), nd AS ({NEXT_CONTACT_DATES_SQL})
+SELECT c.tenant, c.phone, c.user_label, coalesce(n.next_contact, c.next_contact) AS next_contact
+FROM cur c LEFT JOIN nd n ON c.tenant = n.tenant AND c.phone = n.phone
+"""
+
+TOP_PROSPECTS_SQL = f"""
+WITH sc AS ({SCORE_TABLE_SQL}), st AS ({COOLING_OFF_SPLIT_SQL}),
+r AS (SELECT sc.tenant, sc.phone, sc.p_buy, sc.avg_value,
+             row_number() OVER (PARTITION BY sc.tenant ORDER BY sc.p_buy DESC, sc.phone) AS rn
+      FROM sc JOIN st ON sc.tenant = st.tenant AND sc.phone = st.phone WHERE st.status = 'due')
+SELECT tenant, phone, p_buy, avg_value FROM r WHERE rn <= 100
+"""
