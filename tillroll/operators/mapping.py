@@ -26,12 +26,11 @@ def current_mapping_rows(column_maps: DataFrame) -> DataFrame:
 
 
 def mapping_by_upload(column_maps: DataFrame) -> DataFrame:
-    """One row per upload_id with one ``<role>_col`` column per canonical role (null if unmapped)."""
-    cur = (column_maps.groupBy("upload_id", "role")
-           .agg(F.max_by("source_column", "map_no").alias("source_column")))
-    return (cur.groupBy("upload_id")
-            .agg(*[F.max(F.when(F.col("role") == r, F.col("source_column"))).alias(f"{r}_col")
-                   for r in ROLES]))
+    """One row per upload_id with one ``<role>_col`` column per canonical role (null if
+    unmapped): for each role the source column of its greatest map_no, in one aggregate
+    (rows of other roles have a null ordering and are skipped by ``max_by``)."""
+    return column_maps.groupBy("upload_id").agg(
+        *[F.max_by("source_column", F.when(F.col("role") == r, F.col("map_no"))).alias(f"{r}_col") for r in ROLES])
 
 
 def mapping_dictionary(column_maps: DataFrame) -> DataFrame:
