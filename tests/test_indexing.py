@@ -30,3 +30,13 @@ def test_global_positions_are_dense(spark):
     out = ordered_index(df, ["k"], partitions=5)
     rows = sorted((r.k, r.position) for r in out.collect())
     assert [p for _, p in rows] == list(range(1000))
+
+
+def test_hot_group_spreads_over_tasks(spark):
+    # 90 % of the rows belong to one list; its positions must not be numbered in one task.
+    df = spark.range(0, 20000).withColumn("g", F.when(F.col("id") % 10 == 0, F.lit("small")).otherwise(F.lit("hot")))
+    out = ordered_index(df, ["id"], group=["g"], partitions=8)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert len(sizes) >= 6 and max(sizes) <= 2 * (20000 / len(sizes))
+    hot = sorted((r.id, r.position) for r in out.filter(F.col("g") == "hot").collect())
+    assert [p for _, p in hot] == list(range(len(hot)))
