@@ -56,3 +56,16 @@ def test_exports_have_header(spark, base, tmp_path):
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     with open(os.path.join(path, files[0])) as fh:
         assert fh.readline().strip().startswith("campaign_id,sent_at,finished")
+
+
+def test_predict_uses_and_rewrites_the_stored_ledger(spark, base, tmp_path):
+    out = str(tmp_path / "out")
+    lists = spark.read.parquet(os.path.join(base, "message_lists.parquet"))
+    cid = sorted(r.campaign_id for r in lists.select("campaign_id").collect())[0]
+    runs.run_send(spark, base, out, cid, "2019-07-01")
+    before = runs.VersionedTable(spark, f"{out}/ledger").latest_version()
+    preds = runs.run_predict(spark, base, out, "2019-07-01")
+    assert runs.VersionedTable(spark, f"{out}/ledger").latest_version() == before + 1
+    ledger = runs.VersionedTable(spark, f"{out}/ledger").read()
+    assert ledger.groupBy("tenant", "phone").count().filter("count > 1").count() == 0
+    assert preds.groupBy("tenant").count().filter("count > 100").count() == 0

@@ -89,10 +89,12 @@ def next_contact_dates(spark, base, today: str = TODAY):
     return ledger.next_contact_dates(due, pr.purchase_cycle(rfm), ledger.engagement_level(cur), today)
 
 
-def refresh_ledger(spark, base, today: str = TODAY, keep_unmatched: bool = True):
-    """Ledger rewrite: due customers get their new date, the others keep theirs."""
+def refresh_ledger(spark, base, today: str = TODAY, keep_unmatched: bool = True,
+                   current: DataFrame | None = None):
+    """Ledger rewrite: due customers get their new date, the others keep theirs.
+    ``current`` as in ``predict_next_purchase``."""
     rfm = rfm_of(spark, base, reuse=True)
-    cur = ledger.current_ledger(Tables(spark, base).contact_ledger)
+    cur = current if current is not None else ledger.current_ledger(Tables(spark, base).contact_ledger)
     statuses = ledger.cooling_off_split(rfm, cur, today)
     due = statuses.filter(F.col("status") == "due")
     dates = ledger.next_contact_dates(due, pr.purchase_cycle(rfm), ledger.engagement_level(cur), today)
@@ -107,13 +109,16 @@ def top_prospects(spark, base, today: str = TODAY, n: int = 100, horizon: int =
     return pr.top_prospects(_scores(rfm, bg or BGNBD_DEFAULTS, gg or GG_DEFAULTS, horizon), statuses, n)
 
 
-def predict_next_purchase(spark, base, today: str = TODAY, n: int = 100, horizon: int = HORIZON_DAYS):
+def predict_next_purchase(spark, base, today: str = TODAY, n: int = 100, horizon: int = HORIZON_DAYS,
+                          current: DataFrame | None = None):
     """Fit both models per tenant, score the customers due for contact and list the top n.
-    Tenants whose fit does not converge give no rows."""
+    Tenants whose fit does not converge give no rows. ``current`` is the ledger state
+    (tenant, phone, user_label, next_contact); by default the latest entries of the
+    contact_ledger table."""
     rfm = rfm_of(spark, base, reuse=True)
     bg = pr.fits_frame(spark, pr.fit_bgnbd(rfm), pr.BGNBD_PARAMS).filter("converged")
     gg = pr.fits_frame(spark, pr.fit_gamma_gamma(rfm), pr.GG_PARAMS).filter("converged")
-    cur = ledger.current_ledger(Tables(spark, base).contact_ledger)
+    cur = current if current is not None else ledger.current_ledger(Tables(spark, base).contact_ledger)
     statuses = ledger.cooling_off_split(rfm, cur, today)
     scores = _scores(rfm, bg, gg, horizon)
     return pr.top_prospects(scores, statuses, n)

@@ -150,20 +150,22 @@ def run_measure(spark: SparkSession, base: str, out: str, today: str) -> DataFra
 
 def run_predict(spark: SparkSession, base: str, out: str, today: str, n: int = 100) -> DataFrame:
     """Fit the models per tenant, rewrite the ledger with new contact dates, store the
-    prospect list and register it with its size."""
-    prospects = prediction_jobs.predict_next_purchase(spark, base, today=today, n=n)
+    prospect list and register it with its size. The stored ledger (written by sends
+    and measuring runs) is the state used, else the input contact ledger."""
+    led = _table(spark, out, "ledger")
+    stored = led.read()
+    current = None if stored is None else stored.withColumnRenamed("label", "user_label")
+    prospects = prediction_jobs.predict_next_purchase(spark, base, today=today, n=n, current=current)
     preds = _table(spark, out, "predictions")
     preds.commit(prospects, _next(preds))
-    stored = preds.read()
-    entry = stored.groupBy("tenant").agg(F.count(F.lit(1)).alias("size")).select(
+    entry = preds.read().groupBy("tenant").agg(F.count(F.lit(1)).alias("size")).select(
         "tenant", F.lit(_now()).cast("timestamp_ntz").alias("created_at"), "size")
     cat = _table(spark, out, "prediction_catalog")
     old = cat.read()
     cat.commit(entry if old is None else old.unionByName(entry), _next(cat))
-    led = _table(spark, out, "ledger")
-    led.commit(prediction_jobs.refresh_ledger(spark, base, today=today).withColumnRenamed("user_label", "label"),
-               _next(led))
-    return stored
+    refreshed = prediction_jobs.refresh_ledger(spark, base, today=today, current=current)
+    led.commit(refreshed.withColumnRenamed("user_label", "label"), _next(led))
+    return preds.read()
 
 
 def run_merge_lists(spark: SparkSession, base: str, out: str, upload_ids=None) -> DataFrame:
