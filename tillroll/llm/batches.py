@@ -49,3 +49,27 @@ def map_rows(df: DataFrame, columns: list[Column | str], schema: pa.Schema,
             yield record_batch(work(*values), schema)
 
     return df.select(*columns).mapInArrow(run, from_arrow_schema(schema))
+
+
+def replace_texts(df: DataFrame, text: str, make: Callable[[], Callable[[str], str]]) -> DataFrame:
+    """``df`` with ``make()(value)`` in the column ``text``; null stays null. No other column is decoded."""
+    return _map_text(df, text, make, lambda batch, at, new: batch.set_column(at, batch.schema.field(at), pa.array(new, batch.schema.types[at])))
+
+
+def keep_texts(df: DataFrame, text: str, make: Callable[[], Callable[[str], bool]]) -> DataFrame:
+    """The rows of ``df`` for which ``make()(value)`` of the column ``text`` is true; rows with a null text stay."""
+    return _map_text(df, text, make, lambda batch, at, keep: batch.filter(pa.array([k is not False for k in keep])))
+
+
+def _map_text(df: DataFrame, text: str, make: Callable, merge: Callable) -> DataFrame:
+    bound_batches(df.sparkSession)
+    at = df.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = make()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_PER_STEP):
+                part = batch.slice(start, ROWS_PER_STEP)
+                yield merge(part, at, [None if t is None else work(t) for t in part.column(at).to_pylist()])
+
+    return df.mapInArrow(run, df.schema)

@@ -117,27 +117,44 @@ class ByteBPE(WordCache):
         return array("I", ids).tobytes()
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: key, ``ids`` and ``decoded``, the bytes the ids stand for.
-
-    ``ids`` holds little-endian unsigned 32-bit token ids. ``vocabulary`` is the path of a
-    rank file with all 256 bytes; the planning process reads it and sends it to the
-    executors. Null texts count as empty and give no ids. Strings of special tokens are
-    ordinary text. Repeated rows give repeated results. Other columns are not read.
+def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per row of ``docs``: key, ``n_tokens``, ``ids`` and ``faithful``.
+
+    ``ids`` holds little-endian unsigned 32-bit token ids; ``faithful`` tells that they decode to
+    the bytes of the text. ``vocabulary`` is the path of a rank file with all 256 bytes; the
+    planning process reads it and sends it to the executors. Null texts count as empty and
+    give no ids. Strings of special tokens are ordinary text. Repeated rows give repeated
+    results. Other columns are not read.
     """
-    schema = pa.schema([(key, pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary())])
+    schema = pa.schema([(key, pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("faithful", pa.bool_())])
 
     def work(coder: ByteBPE):
         def run(keys, texts):
             ids = [coder.encode(t) for t in texts]
-            return keys, ids, [coder.decode(i) for i in ids]
+            return keys, [len(i) // 4 for i in ids], ids, [coder.decode(i) == t.encode() for i, t in zip(ids, texts)]
         return run
 
     return _map_with_coder(docs, vocabulary, key, text, schema, work)
 
 
+def decode_texts(tokens: DataFrame, vocabulary: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """The texts of token ids as ``encode_texts`` gives them: key and ``text``. Null ids give a null text.
+
+    Ids that end within a character give the replacement character there. An id beyond the
+    vocabulary is an error.
+    """
+    ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+
+    def make():
+        coder = ByteBPE(ranks.value, PerfectHash({}))
+        return lambda keys, every: (keys, [None if i is None else coder.decode(i).decode(errors="replace") for i in every])
+
+    return map_rows(tokens, [F.col(key).cast("long").alias(key), F.col(ids).alias("ids")],
+                    pa.schema([(key, pa.int64()), ("text", pa.string())]), make)
+
+
 def round_trip_digests(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """As ``encode_and_decode``, but with digests instead of ids and bytes.
+    """As ``encode_texts``, but with digests of the ids and of the bytes that they decode to.
 
     Columns: key, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``. The digests are made
     beside the coder, so the ids need not travel back from Python.

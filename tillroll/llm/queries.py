@@ -8,12 +8,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, order_minhash, secrets, sharding, token_counts, token_files
+from tillroll.llm import (byte_bpe, near_duplicates, order_minhash, secrets, sharding, string_tiling, token_counts,
+                          token_files, toxicity, url_filter)
 from tillroll.llm.vocabulary import tokenizer_file
 from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import read_table
 
 SHARDS = 16
+ALLOWED_URLS = ("org/", "com/fr/")
+BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
+
+
+def leaks_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that contain benchmark items, with the items."""
+    return string_tiling.find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def verdicts_on_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's URL may be crawled, by the rules above or else by the trained model."""
+    model = url_filter.train_url_model(url_filter.labelled_urls(spark))
+    return url_filter.judge_urls(read_table(spark, base, "pages"), model, ALLOWED_URLS, BLOCKED_URLS)
+
+
+def duplicate_groups_of_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one kept of each."""
+    return near_duplicates.group_near_duplicates(read_table(spark, base, "documents"), words=2)
+
+
+def toxicity_of_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document. A fifth of the labels is held out of the learning."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0
+    known = read_table(spark, base, "labels").filter(~held_out)
+    lexicon = toxicity.learn_lexicon(toxicity.labelled_sample(docs, known))
+    scored = toxicity.score_toxicity(docs, lexicon)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def token_counts_of_documents(spark: SparkSession, base: str) -> DataFrame:

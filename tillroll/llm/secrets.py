@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_rows
+from tillroll.llm.batches import map_rows, replace_texts
 from tillroll.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -85,11 +85,6 @@ def masked(text: str, spans: list[tuple[int, int, int]]) -> str:
     return "".join([*out, text[done:]])
 
 
-def _with_finder(docs: DataFrame, vocabulary: str, chars_per_token: float, columns: list, schema: pa.Schema, work) -> DataFrame:
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
-    return map_rows(docs, columns, schema, lambda: work(SecretFinder(ranks.value, chars_per_token)))
-
-
 def scan_secrets(docs: DataFrame, vocabulary: str, chars_per_token: float = 2.0, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """One row per row of ``docs``: counts and spans of the secrets in its whole text.
@@ -112,7 +107,8 @@ def scan_secrets(docs: DataFrame, vocabulary: str, chars_per_token: float = 2.0,
         return run
 
     columns = [F.col(key).cast("long").alias(key), F.coalesce(F.col(text), F.lit("")).alias("text")]
-    return _with_finder(docs, vocabulary, chars_per_token, columns, schema, work)
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    return map_rows(docs, columns, schema, lambda: work(SecretFinder(ranks.value, chars_per_token)))
 
 
 def mask_secrets(texts: DataFrame, vocabulary: str, chars_per_token: float = 2.0, text: str = "text") -> DataFrame:
@@ -120,15 +116,10 @@ def mask_secrets(texts: DataFrame, vocabulary: str, chars_per_token: float = 2.0
 
     All columns and rows stay as they are otherwise.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    at = texts.columns.index(text)
+    ranks = texts.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
-    def work(finder: SecretFinder):
-        def run(*values):
-            clean = [t if t is None else masked(t, sorted((b := finder.base(t)) + finder.random(t, b))) for t in values[at]]
-            return (*values[:at], clean, *values[at + 1:])
-        return run
+    def make():
+        finder = SecretFinder(ranks.value, chars_per_token)
+        return lambda t: masked(t, sorted((base := finder.base(t)) + finder.random(t, base)))
 
-    return _with_finder(texts, vocabulary, chars_per_token, [texts[c] for c in texts.columns],
-                        to_arrow_schema(texts.schema), work)
+    return replace_texts(texts, text, make)
