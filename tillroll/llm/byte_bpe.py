@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_rows
-from tillroll.llm.vocabulary import WORDS, WordCache, read_ranks
+from tillroll.llm.vocabulary import WordCache, read_ranks
 
 _NO_RANK = 1 << 60
 _POSITION = (1 << 32) - 1
@@ -77,9 +77,6 @@ class ByteBPE(WordCache):
         self.ranks, self.whole = ranks, whole
         self.tokens = {rank: token for token, rank in ranks.items()}
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, WORDS.findall(text)))
-
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
@@ -130,7 +127,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
 
     def work(coder: ByteBPE):
         def run(keys, texts):
-            ids = [coder.encode(t) for t in texts]
+            ids = [coder.of_text(t) for t in texts]
             return keys, [len(i) // 4 for i in ids], ids, [coder.decode(i) == t.encode() for i, t in zip(ids, texts)]
         return run
 
@@ -164,7 +161,7 @@ def round_trip_digests(docs: DataFrame, vocabulary: str, key: str = "doc_id", te
 
     def work(coder: ByteBPE):
         def run(keys, texts):
-            ids = [coder.encode(t) for t in texts]
+            ids = [coder.of_text(t) for t in texts]
             return (keys, [len(i) // 4 for i in ids], [hashlib.sha256(i).hexdigest() for i in ids],
                     [hashlib.sha256(coder.decode(i)).hexdigest() for i in ids])
         return run

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_rows
-from tillroll.llm.vocabulary import WORDS, WordCache, read_merges
+from tillroll.llm.vocabulary import WordCache, read_merges
 
 _NO_RANK = 1 << 60
 _POSITION = (1 << 32) - 1
@@ -35,7 +35,7 @@ class TokenCounter(WordCache):
         """Tokens of a whole text. A special string in it is one token."""
         if any(s in text for s in self.special):
             return len(self.cut.findall(text)) + sum(self.count(part) for part in self.cut.split(text))
-        return sum(map(self.__getitem__, WORDS.findall(text)))
+        return self.of_text(text)
 
     def of_piece(self, piece: str) -> int:
         ids = [self.of_byte[b] for b in piece.encode()]

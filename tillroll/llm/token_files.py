@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import bound_batches, record_batch, steps
-from tillroll.llm.vocabulary import SPLIT, WORDS, WordCache, byte_letters
+from tillroll.llm.vocabulary import WordCache, byte_letters
 
 _PART = pa.schema([("first_key", pa.int64()), ("name", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())])
 _DOCUMENT = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()),
@@ -51,6 +52,7 @@ class LibraryIds(WordCache):
         self.library = Tokenizer.from_str(vocabulary)
         self.model = self.library.model
         self.dtype = width(self.library.get_vocab_size())
+        self.code = np.dtype(self.dtype).char
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
         parts = json.loads(vocabulary)
         self.special = [t["content"] for t in parts["added_tokens"]]
@@ -61,11 +63,11 @@ class LibraryIds(WordCache):
     def encode(self, text: str) -> bytes:
         if not self.by_word or any(s in text for s in self.special):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        return b"".join(map(self.__getitem__, WORDS.findall(text)))
+        return self.of_text(text)
 
     def of_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.model.tokenize(letters)], self.dtype).tobytes()
+        return array(self.code, [t.id for t in self.model.tokenize(letters)]).tobytes()
 
 
 def width(n_ids: int) -> str:

@@ -18,6 +18,7 @@ SPLIT = regex.compile(SPLIT_PATTERN)
 _WHITE = "".join(map(chr, (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
                           0x202F, 0x205F, 0x3000)))
 WORDS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+_RUN = re.compile(r"\s\s")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,26 +59,50 @@ def read_merges(path: str) -> tuple[list[int], dict[int, int], list[int], list[s
 
 
 class WordCache(dict):
-    """Results by word or piece of a word. It starts anew when full, so its memory is bounded.
+    """Results for texts, put together from results by word.
 
-    Subclasses give ``of_piece`` (the result for one piece) and ``join`` (for several).
+    Keys are words without the single space before them; a word at the start of a line has its
+    line break as first character. The table starts anew when full, so its memory is bounded.
+    Subclasses give ``of_piece`` (the result for one piece of SPLIT_PATTERN) and ``join`` (for
+    several results).
     """
 
-    def __init__(self, size: int = 400_000, longest: int = 40):
+    def __init__(self, size: int = 800_000, longest: int = 40):
         super().__init__()
         self.size, self.longest = size, longest
+        self.loose: dict = {}  # by piece, for those without a space before them
+
+    def of_text(self, text: str):
+        if _RUN.search(text):
+            return self.join(list(map(self.of_word, WORDS.findall(text))))
+        first, *rest = text.replace("\n", " \n").split(" ")
+        return self.join([self.of_pieces(first), *map(self.__getitem__, rest)])
+
+    def of_word(self, word: str):
+        """The result for a word with the white space before it."""
+        if word[0] == "\n":
+            return self[word]
+        return self[word[1:]] if word[0] == " " and word[1:2] != "\n" else self.of_pieces(word)
 
     def __missing__(self, word: str):
-        pieces = SPLIT.findall(word)
+        if word.isalpha():  # letters are one piece
+            return self._keep(self, word, self.of_piece(" " + word))
+        return self._keep(self, word, self.of_pieces(word if word[:1] == "\n" else " " + word))
+
+    def of_pieces(self, text: str):
+        pieces = SPLIT.findall(text)
         if len(pieces) == 1:
-            return self.keep(word, self.of_piece(word))
-        found = [self.get(p) for p in pieces]
-        return self.keep(word, self.join([self.keep(p, self.of_piece(p)) if f is None else f
-                                          for p, f in zip(pieces, found)]))
-
-    def keep(self, text: str, result):
-        if len(text) <= self.longest:
-            if len(self) >= self.size:
-                self.clear()
-            self[text] = result
+            return self.of_piece(text)
+        found = []
+        for piece in pieces:
+            table, name = (self, piece[1:]) if piece[0] == " " and piece[1:2] != "\n" else (self.loose, piece)
+            known = table.get(name)
+            found.append(self._keep(table, name, self.of_piece(piece)) if known is None else known)
+        return self.join(found)
+
+    def _keep(self, table: dict, name: str, result):
+        if len(name) <= self.longest:
+            if len(table) >= self.size:
+                table.clear()
+            table[name] = result
         return result
