@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from itertools import repeat
+from heapq import heapify, heappop, heappush
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -74,18 +75,25 @@ def tile(document: list, item: list, shortest: int) -> list[tuple[int, int, int]
                     n += 1
                 if n >= size:
                     matches.append((-n, d, i))
-        again = False
-        for n, d, i in sorted(matches):
+        heapify(matches)
+        while matches:
+            n, d, i = heappop(matches)
             n = -n
-            if any(used_d[d:d + n]) or any(used_i[i:i + n]):
-                again = True  # a longer tile took a part; what is left may still be long enough
+            free = [not (used_d[d + k] or used_i[i + k]) for k in range(n)]
+            if all(free):
+                used_d[d:d + n] = used_i[i:i + n] = [True] * n
+                tiles.append((d, i, n))
                 continue
-            used_d[d:d + n] = used_i[i:i + n] = [True] * n
-            tiles.append((d, i, n))
-        if not again:
-            if size == shortest:
-                return tiles
-            size = max(shortest, size // 2)
+            # Longer tiles took a part; what they left competes by its own length.
+            start = 0
+            for open_, run in groupby(free):
+                length = len(list(run))
+                if open_ and length >= size:
+                    heappush(matches, (-length, d + start, i + start))
+                start += length
+        if size == shortest:
+            return tiles
+        size = max(shortest, size // 2)
 
 
 class ItemIndex:

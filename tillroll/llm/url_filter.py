@@ -147,15 +147,23 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def character_grams(host: Column, path: Column) -> Column:
-    """All n-grams of host and path; digits count as one character, as numbers say little."""
-    text = F.concat(F.lit("^"), F.regexp_replace(F.concat(host, path), "[0-9]+", "0"), F.lit("$"))
-    each = [F.when(F.length(text) >= n, F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-                                                    lambda i, n=n: text.substr(i, F.lit(n))))
-            .otherwise(F.array().cast("array<string>")) for n in GRAMS]
-    return F.concat(*each)
+    """All n-grams of the host's words and of the path, told apart; digits count as one character.
+
+    The host's last part and a leading ``www`` or ``m`` say little and are left out.
+    """
+    name = F.regexp_replace(F.regexp_replace(host, r"\.[^.]*$", ""), r"^(www|m)\.", "")
+    host_words = F.regexp_replace(name, "[.-]+", " ")
+    return F.concat(*[_grams(part, mark, n) for mark, part in (("h", host_words), ("p", path)) for n in GRAMS])
+
+
+def _grams(part: Column, mark: str, n: int) -> Column:
+    text = F.concat(F.lit(" "), F.regexp_replace(part, "[0-9]+", "0"), F.lit(" "))
+    starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))))
+    return F.coalesce(F.transform(starts, lambda i: F.concat(F.lit(mark), text.substr(i, F.lit(n)))),
+                      F.array().cast("array<string>"))
 
 
-def train_url_model(labelled: DataFrame, features: int = 2**14, penalty: float = 0.02) -> PipelineModel:
+def train_url_model(labelled: DataFrame, features: int = 2**16, penalty: float = 0.005) -> PipelineModel:
     """Fit the model on the columns ``url`` and ``label`` (1: block). Null labels are left out."""
     rows = labelled.filter("label is not null").select(character_grams(*host_and_path(F.col("url"))).alias("grams"),
                                                        F.col("label").cast("double").alias("label"))
