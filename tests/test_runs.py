@@ -69,3 +69,35 @@ def test_predict_uses_and_rewrites_the_stored_ledger(spark, base, tmp_path):
     ledger = runs.VersionedTable(spark, f"{out}/ledger").read()
     assert ledger.groupBy("tenant", "phone").count().filter("count > 1").count() == 0
     assert preds.groupBy("tenant").count().filter("count > 100").count() == 0
+
+
+def test_lists_stored_before_stay(spark, base, tmp_path):
+    out = str(tmp_path / "out")
+    first = runs.run_build_segment(spark, base, out, 1, "all", days=0, n=0, lo=-1e9, hi=1e9).count()
+    again = runs.run_build_segment(spark, base, out, 1, "all", days=0, n=0, lo=-1e9, hi=1e9).count()
+    empty = runs.run_build_segment(spark, base, out, 2, "none", days=0, n=10**6)
+    third = runs.run_build_segment(spark, base, out, 3, "some", days=100, n=1).count()
+    assert first == again > 0 and third > 0 and empty.count() == 0 and "phone" in empty.columns
+    stored = runs.StoredLists(spark, f"{out}/segments").read()
+    assert {r.segment_id: r["count"] for r in stored.groupBy("segment_id").count().collect()} == {1: first, 3: third}
+    cat = runs.VersionedTable(spark, f"{out}/segment_catalog").read()
+    expected = stored.select("tenant", "segment_id").distinct().count()
+    assert cat.count() == cat.select("tenant", "segment_id").distinct().count() == expected
+
+
+def test_deleted_lists_stay_deleted(spark, base, tmp_path):
+    out = str(tmp_path / "out")
+    ids = [r.upload_id for r in spark.read.parquet(os.path.join(base, "upload_files.parquet")).select("upload_id").collect()]
+    none = spark.createDataFrame([], "segment_id bigint")
+    for gone in ids[:2]:
+        left = runs.run_delete(spark, base, out, spark.createDataFrame([(gone,)], "upload_id bigint"), none)
+    assert {r.upload_id for r in left["upload_files"].collect()} == set(ids[2:])
+
+
+def test_sent_lists_of_two_campaigns(spark, base, tmp_path):
+    out = str(tmp_path / "out")
+    ids = sorted(r.campaign_id for r in spark.read.parquet(os.path.join(base, "message_rows.parquet"))
+                 .select("campaign_id").distinct().collect())[:2]
+    counts = {c: runs.run_send(spark, base, out, c, "2019-07-01").count() for c in ids}
+    stored = runs.StoredLists(spark, f"{out}/sent_lists").read()
+    assert {r.campaign_id: r["count"] for r in stored.groupBy("campaign_id").count().collect()} == counts

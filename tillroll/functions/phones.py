@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
+# \z and not $, which also matches before a final line break.
+DIGITS = r"\A[0-9]+\z"
 
 
 def is_digits(c: Column) -> Column:

@@ -101,15 +101,17 @@ def upload_span(uploads: DataFrame) -> DataFrame:
                                          F.count(F.lit(1)).alias("uploads"))
 
 
-def insert_once(existing: DataFrame, batch: DataFrame, key: str = "campaign_id",
+def insert_once(existing: DataFrame, batch: DataFrame, key: str | Sequence[str] = "campaign_id",
                 order: Sequence[str] = ("created_at", "tenant")) -> DataFrame:
     """Existing rows plus batch rows whose key is new; a key repeated in the batch adds
     its first row by ``order``. Existing rows never change; re-inserting is a no-op."""
     cols = existing.columns
-    first = (batch.groupBy(key).agg(F.min(F.struct(*order, *[c for c in cols if c not in (key, *order)]))
-                                    .alias("_f"))
-             .select(key, *[F.col(f"_f.{c}").alias(c) for c in cols if c != key]))
-    new = first.join(existing.select(key), key, "left_anti")
+    keys = [key] if isinstance(key, str) else list(key)
+    order = [c for c in order if c not in keys]
+    first = (batch.groupBy(*keys).agg(F.min(F.struct(*order, *[c for c in cols if c not in (*keys, *order)]))
+                                      .alias("_f"))
+             .select(*keys, *[F.col(f"_f.{c}").alias(c) for c in cols if c not in keys]))
+    new = first.join(existing.select(*keys), keys, "left_anti")
     return existing.unionByName(new.select(*cols))
 
 

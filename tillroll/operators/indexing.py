@@ -4,8 +4,7 @@
 every row into one task. Instead the rows are range-partitioned on the ordering, sorted
 inside each partition, and numbered locally with ``monotonically_increasing_id``; a small
 table of per-(partition, group) counts gives each slice its offset. That table has at
-most (partitions + groups) rows, so broadcasting it back is bounded by the layout of the
-job, not by the data.
+most (partitions + groups) rows; the planner decides from its size how it is joined back.
 """
 
 from __future__ import annotations
@@ -57,4 +56,4 @@ def _join_slices(ranged: DataFrame, slices: DataFrame, keys: list[str]) -> DataF
     s = slices.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
                       *[c for c in slices.columns if c not in keys])
     cond = [ranged[k].eqNullSafe(s[f"_s_{k}"]) for k in keys]
-    return ranged.join(F.broadcast(s), on=cond, how="inner").drop(*[f"_s_{k}" for k in keys])
+    return ranged.join(s, on=cond, how="inner").drop(*[f"_s_{k}" for k in keys])

@@ -7,7 +7,7 @@ lines are merged into the tenant's master, which holds each distinct line once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.phones import is_digits
@@ -36,61 +36,48 @@ def rejected_uploads(lines: DataFrame) -> DataFrame:
     return lines.filter(invalid_phone()).select("upload_id").distinct()
 
 
-# Largest number of uploads whose ids are broadcast (8 bytes each: 40 MB).
-MAX_BROADCAST_UPLOADS = 5_000_000
-
-
-def accepted_lines(lines: DataFrame, upload_bound: int | None = None) -> DataFrame:
+def accepted_lines(lines: DataFrame) -> DataFrame:
     """Lines of uploads without any invalid phone.
 
-    The rejected set holds at most one row per upload. When ``upload_bound`` (the size
-    of the upload catalog) is within ``MAX_BROADCAST_UPLOADS`` it is broadcast, so the
-    lines are filtered where they are read instead of being shuffled by upload (which
-    would also put a very large upload into one task); otherwise the planner decides.
+    The rejected set holds at most one row per upload; adaptive execution decides from its
+    measured size whether the lines are shuffled for it.
     """
-    rejected = rejected_uploads(lines)
-    if upload_bound is not None and upload_bound <= MAX_BROADCAST_UPLOADS:
-        rejected = F.broadcast(rejected)
-    return lines.join(rejected, "upload_id", "left_anti")
+    return lines.join(rejected_uploads(lines), "upload_id", "left_anti")
 
 
-# (upload_id, line_no) packed into one long so that "first by (upload_id, line_no)" is a
-# plain min and runs as a hash aggregate; line numbers are positions from 0 below 2^31.
-_LINE_BITS = 31
+# (upload_id, line_no) as one number, so that "first by (upload_id, line_no)" is a plain min
+# and runs as a hash aggregate. A decimal of 38 digits holds any two of them: ids are 64 bits
+# wide and line numbers 31.
+_LINES = 2**31
 
 
-def _packed_position() -> F.Column:
-    return F.col("upload_id") * F.lit(1 << _LINE_BITS) + F.col("line_no").cast("bigint")
+def _position() -> Column:
+    return (F.col("upload_id").cast("decimal(20,0)") * F.lit(_LINES).cast("decimal(10,0)")
+            + F.col("line_no").cast("decimal(10,0)")).cast("decimal(38,0)")
 
 
-def dedupe_first(lines: DataFrame, key=MASTER_KEY, upload_bound: int | None = None) -> DataFrame:
+def dedupe_first(lines: DataFrame, key=MASTER_KEY) -> DataFrame:
     """One row per distinct key (nulls equal), the first by (upload_id, line_no) surviving.
 
     ``order_date`` and ``amount`` are functions of ``date_text`` and ``amount_text``, so
-    they ride along as grouping columns; the surviving position is ``min`` of a packed
-    long. Partial aggregation collapses copies map-side, and a customer holding a large
+    they ride along as grouping columns; the surviving position is a ``min`` of one number.
+    Partial aggregation collapses copies map-side, and a customer holding a large
     share of all rows spreads over many groups because the key includes the line's
     other fields.
     """
     derived = [c for c in ("order_date", "amount") if c in lines.columns and c not in key]
-    agg = lines.groupBy(*key, *derived).agg(F.min(_packed_position()).alias("_pos"))
-    upload = F.floor(F.col("_pos") / F.lit(1 << _LINE_BITS)).cast("bigint")
-    line = (F.col("_pos") - upload * F.lit(1 << _LINE_BITS)).cast("int")
-    out = agg.select(*key, *derived, upload.alias("upload_id"), line.alias("line_no"))
+    agg = lines.groupBy(*key, *derived).agg(F.min(_position()).alias("_pos"))
+    out = agg.select(*key, *derived, F.expr(f"_pos div {_LINES}BD").alias("upload_id"),
+                     F.expr(f"cast(_pos % {_LINES}BD as int)").alias("line_no"))
     if "tenant" not in key:
-        # The tenant of a line is the tenant of its upload: re-attach it from the
-        # (upload, tenant) pairs, a table the size of the upload catalog.
-        tenants = lines.select("upload_id", "tenant").distinct()
-        if upload_bound is not None and upload_bound <= MAX_BROADCAST_UPLOADS:
-            tenants = F.broadcast(tenants)
-        out = out.join(tenants, "upload_id", "left")
+        # The tenant of a line is the tenant of its upload.
+        out = out.join(lines.select("upload_id", "tenant").distinct(), "upload_id", "left")
     return out.select(*MASTER_COLUMNS)
 
 
-def build_master(lines: DataFrame, upload_bound: int | None = None) -> DataFrame:
-    """Order master from canonical lines: accepted uploads only, each distinct line once.
-    ``upload_bound`` is the size of the upload catalog (enables bounded broadcasts)."""
-    return dedupe_first(accepted_lines(lines, upload_bound), upload_bound=upload_bound)
+def build_master(lines: DataFrame) -> DataFrame:
+    """Order master from canonical lines: accepted uploads only, each distinct line once."""
+    return dedupe_first(accepted_lines(lines))
 
 
 def merge_into_master(master: DataFrame, new_lines: DataFrame) -> DataFrame:

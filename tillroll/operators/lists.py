@@ -19,8 +19,7 @@ from tillroll.operators.ingest import MASTER_COLUMNS, dedupe_first
 MERGE_KEY = ("phone", "buyer_name", "product_name", "date_text", "amount_text")
 
 
-def merge_lists(lines: DataFrame, upload_ids: Sequence[int] | DataFrame | None = None,
-                upload_bound: int | None = None) -> DataFrame:
+def merge_lists(lines: DataFrame, upload_ids: Sequence[int] | DataFrame | None = None) -> DataFrame:
     """One canonical list from several uploads without repeated rows.
 
     Rows equal in (phone, buyer_name, product_name, date_text, amount_text), nulls
@@ -33,7 +32,7 @@ def merge_lists(lines: DataFrame, upload_ids: Sequence[int] | DataFrame | None =
         chosen = lines.join(upload_ids.select("upload_id").distinct(), "upload_id", "left_semi")
     elif upload_ids is not None:
         chosen = lines.filter(F.col("upload_id").isin(list(upload_ids)))
-    return dedupe_first(chosen.select(*MASTER_COLUMNS), key=MERGE_KEY, upload_bound=upload_bound)
+    return dedupe_first(chosen.select(*MASTER_COLUMNS), key=MERGE_KEY)
 
 
 def reserve_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,11 +64,10 @@ def distinct_customers(rows: DataFrame, by: str = "segment_id", phone: str = "ph
 def list_summary(lines: DataFrame, upload_files: DataFrame, segment_rows: DataFrame,
                  message_rows: DataFrame) -> DataFrame:
     """Per list of every kind: rows, distinct customer keys, first and last order time."""
-    uploads = (upload_files.select("upload_id").join(lines, "upload_id", "left")
-               .groupBy("upload_id").agg(F.count("line_no").alias("rows"),
-                                         F.count_distinct("phone").alias("customers"),
-                                         F.min("order_date").alias("first_order"),
-                                         F.max("order_date").alias("last_order"))
+    # Figures first, catalog second: a large upload is summed where its lines are read.
+    figures = lines.groupBy("upload_id").agg(F.count("line_no").alias("rows"), F.count_distinct("phone").alias("customers"),
+                                             F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    uploads = (upload_files.select("upload_id").distinct().join(figures, "upload_id", "left").na.fill(0, ["rows", "customers"])
                .select(F.lit("upload").alias("kind"), F.col("upload_id").cast("string").alias("list_id"),
                        "rows", "customers", "first_order", "last_order"))
     segs = (segment_rows.groupBy("segment_id")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_decimal_trimmed, parse_order_time_trimmed
 from tillroll.functions.phones import phone_key, trim_blanks
-from tillroll.sources.tables import spread
 
 # The canonical roles a list column can be mapped to.
 ROLES = ("buyer_name", "phone", "order_date", "product_name", "amount")
@@ -84,15 +83,16 @@ def canonical_lines(order_uploads: DataFrame, column_maps: DataFrame, upload_fil
     """
     # A role can only hold a column that some mapping names for that role: each role's
     # pick reads those columns only, so a pass that needs one role (the phone check)
-    # reads one or two raw columns. The (role, column) pairs form a set bounded by the
-    # raw file layout, not by the data.
+    # reads one or two raw columns. At most one pair for each role and raw column is
+    # collected; names of columns that do not exist stay behind.
+    known = column_maps.filter(F.col("source_column").isin(order_uploads.columns) & F.col("role").isin(*ROLES))
     named: dict[str, set[str]] = {}
-    for role, col in column_maps.select("role", "source_column").distinct().collect():
+    for role, col in known.select("role", "source_column").distinct().collect():
         named.setdefault(role, set()).add(col)
     raw_cols = {r: [c for c in order_uploads.columns if c in named.get(r, set())] for r in ROLES}
     maps = mapping_by_upload(column_maps)
     catalog = upload_files.select("upload_id", "tenant")
-    lines = spread(order_uploads).join(catalog, "upload_id", "inner").join(maps, "upload_id", "left")
+    lines = order_uploads.join(catalog, "upload_id", "inner").join(maps, "upload_id", "left")
     # Stage 1: pick each role's raw text. Stage 2 types them; keeping the stages apart
     # keeps every generated method small enough for whole-stage code generation.
     picked = lines.select(

@@ -124,14 +124,15 @@ def delivery_rollup(message_rows: DataFrame, message_lists: DataFrame, polls: Da
     status = latest_delivery_status(polls).select("msgid", "code")
     rows = message_rows.join(sent(message_lists).select("campaign_id"), "campaign_id", "left_semi") \
         .select("campaign_id", "msgid")
-    coded = rows.join(status, "msgid", "left")
+    sizes = rows.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("size"))
+    # Rows without an id, a large share, have no code and need no join.
+    coded = rows.filter(F.col("msgid").isNotNull() & (F.col("msgid") != "-")).join(status, "msgid")
     c = F.col("code")
     agg = coded.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("size"),
         F.count_if(c.isin(*FINISHED_CODES)).alias("finished"),
         F.count_if(c.isin(*RESERVED_CODES)).alias("reserved"),
         F.count_if(c.isin(*TIMED_OUT_CODES)).alias("timed_out"))
-    out = sent(message_lists).select("campaign_id").join(agg, "campaign_id", "left")
+    out = sent(message_lists).select("campaign_id").join(sizes, "campaign_id", "left").join(agg, "campaign_id", "left")
     z = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint")
     return out.select("campaign_id", z("size").alias("size"), z("finished").alias("finished"),
                       z("reserved").alias("reserved"), z("timed_out").alias("timed_out"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import parse_iso_or_t_time
 from tillroll.functions.special import hyp2f1, np_log_gamma, series_terms
 from tillroll.operators.fitting import PenalisedFit
+from tillroll.functions.phones import is_digits
 from tillroll.operators.indexing import ordered_index
 
 CUSTOMER = ("tenant", "phone")
@@ -36,7 +37,7 @@ def clean_transactions(master: DataFrame) -> DataFrame:
     parsed = parse_iso_or_t_time(date)
     ok = (F.col("phone").isNotNull() & F.col("buyer_name").isNotNull() & F.col("product_name").isNotNull()
           & date.isNotNull() & F.col("amount_text").isNotNull()
-          & F.col("amount_text").rlike(r"^[0-9]+$") & (F.length(date) == 19) & parsed.isNotNull()
+          & is_digits(F.col("amount_text")) & (F.length(date) == 19) & parsed.isNotNull()
           & (F.length("buyer_name") <= 10))
     return master.filter(ok).select("tenant", "upload_id", "line_no", "phone", F.to_date(parsed).alias("day"),
                                     F.col("amount_text").cast("double").alias("amount"))
@@ -143,15 +144,18 @@ def expected_value(rfm: DataFrame, params) -> DataFrame:
                      .cast("double").alias("value"))
 
 
-def score_table(expected: DataFrame, value: DataFrame) -> DataFrame:
-    """Purchase probability capped at one, as percent text, with expected value; rank
-    per tenant by probability descending, ties by phone."""
+def scores(expected: DataFrame, value: DataFrame) -> DataFrame:
+    """Purchase probability capped at one, as percent text, with expected value."""
     j = expected.join(value, list(CUSTOMER), "left")
     p_buy = F.least(F.col("expected"), F.lit(1.0))
-    scored = j.select(*CUSTOMER, p_buy.alias("p_buy"),
-                      F.format_string("%.2f%%", F.bround(p_buy * F.lit(100.0), 2)).alias("p_buy_text"),
-                      F.coalesce(F.col("value"), F.lit(0.0)).alias("avg_value"))
-    ranked = ordered_index(scored, [F.col("p_buy").desc_nulls_last(), F.col("phone").asc()], group=["tenant"])
+    return j.select(*CUSTOMER, p_buy.alias("p_buy"),
+                    F.format_string("%.2f%%", F.bround(p_buy * F.lit(100.0), 2)).alias("p_buy_text"),
+                    F.coalesce(F.col("value"), F.lit(0.0)).alias("avg_value"))
+
+
+def score_table(expected: DataFrame, value: DataFrame) -> DataFrame:
+    """``scores`` with each customer's rank in its tenant, by probability descending, ties by phone."""
+    ranked = ordered_index(scores(expected, value), [F.col("p_buy").desc_nulls_last(), F.col("phone").asc()], group=["tenant"])
     return ranked.select(*CUSTOMER, "p_buy", "p_buy_text", "avg_value", (F.col("position") + 1).alias("rank"))
 
 

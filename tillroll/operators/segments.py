@@ -115,13 +115,13 @@ def _band(lo, hi, swap: bool) -> tuple[float, float]:
 @dataclass
 class SingleOrderSpend(Rule):
     """Some order (tenant, phone, dated order_date) whose summed amount lies strictly
-    inside (lo, hi). A single number n means (0, n); a reversed band is swapped."""
+    inside (lo, hi); null amounts add nothing. A single number n means (0, n); a reversed band is swapped."""
     lo: float
     hi: float | None = None
 
     def customer_aggs(self, tag):
         lo, hi = _band(self.lo, self.hi, swap=True)
-        total = F.col("_order_total")
+        total = F.coalesce(F.col("_order_total"), F.lit(0.0))
         hit = F.col("order_date").isNotNull() & (total > lo) & (total < hi)
         return [F.max(F.coalesce(hit, F.lit(False))).alias(f"{tag}_hit")]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import catalog, ingest
 from tillroll.plans.ingest_jobs import (INGEST_ORDER_UPLOAD_SQL, CANONICAL_ORDER_LINES_SQL, lines_of, master_of,
-                                        upload_bound)
+                                        master_once)
 from tillroll.operators import sketches
 from tillroll.sources.tables import Tables
 
@@ -106,8 +106,7 @@ def approx_spend_quantiles(spark, base):
 def tenant_overview(spark, base):
     """Per tenant dashboard of uploads, rejections, master rows, customers, orders, revenue."""
     lines = lines_of(spark, base)
-    bound = upload_bound(spark, base)
-    return sketches.tenant_overview(Tables(spark, base).upload_files, lines, ingest.build_master(lines, bound),
+    return sketches.tenant_overview(Tables(spark, base).upload_files, lines, master_once(spark, base),
                                     ingest.rejected_uploads(lines))
 
 

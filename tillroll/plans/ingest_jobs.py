@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.phones import phone_key, send_phone
 from tillroll.operators import ingest, mapping
+from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import Tables
 
 
@@ -15,13 +16,14 @@ def lines_of(spark: SparkSession, base: str) -> DataFrame:
     return mapping.canonical_lines(t.order_uploads, t.column_maps, t.upload_files)
 
 
-def upload_bound(spark: SparkSession, base: str) -> int:
-    """Number of uploads in the catalog (bounds every per-upload table)."""
-    return Tables(spark, base).upload_files.count()
+def master_of(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.build_master(lines_of(spark, base))
 
 
-def master_of(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.build_master(lines_of(spark, base), upload_bound(spark, base))
+def master_once(spark: SparkSession, base: str) -> DataFrame:
+    """The order master, computed now and stored, for jobs that read it more than once."""
+    checkpoint_dir(spark)
+    return master_of(spark, base).checkpoint()
 
 
 def canonical_order_lines(spark: SparkSession, base: str) -> DataFrame:

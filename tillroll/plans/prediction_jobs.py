@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import ledger, prediction as pr
 from tillroll.plans import ledger_jobs
-from tillroll.plans.ingest_jobs import INGEST_ORDER_UPLOAD_SQL, master_of
+from tillroll.plans.ingest_jobs import INGEST_ORDER_UPLOAD_SQL, master_of, master_once
 from tillroll.sources.tables import Tables
 
 TODAY = "2019-07-01"
@@ -23,10 +22,10 @@ def transactions_of(spark, base):
 
 
 def rfm_of(spark, base, reuse: bool = False):
-    """RFM summary of the tables; ``reuse`` persists it (one row per customer) for jobs
+    """RFM summary of the tables; ``reuse`` stores it (one row per customer) for jobs
     that read it several times, instead of recomputing it from the raw orders."""
-    rfm = pr.rfm_summary(transactions_of(spark, base))
-    return rfm.persist(StorageLevel.MEMORY_AND_DISK) if reuse else rfm
+    rfm = pr.rfm_summary(pr.clean_transactions(master_once(spark, base)))
+    return rfm.checkpoint() if reuse else rfm
 
 
 def clean_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -67,12 +66,13 @@ def expected_value(spark, base, params=None):
 
 
 def _scores(rfm, bg, gg, horizon):
-    return pr.score_table(pr.expected_purchases(rfm, bg, horizon), pr.expected_value(rfm, gg))
+    return pr.scores(pr.expected_purchases(rfm, bg, horizon), pr.expected_value(rfm, gg))
 
 
 def score_table(spark, base, bg=None, gg=None, horizon: int = HORIZON_DAYS):
     """Purchase probability (capped at one, as percent) and expected value, ranked per tenant."""
-    return _scores(rfm_of(spark, base, reuse=True), bg or BGNBD_DEFAULTS, gg or GG_DEFAULTS, horizon)
+    rfm = rfm_of(spark, base, reuse=True)
+    return pr.score_table(pr.expected_purchases(rfm, bg or BGNBD_DEFAULTS, horizon), pr.expected_value(rfm, gg or GG_DEFAULTS))
 
 
 def cooling_off_split(spark, base, today: str = TODAY):
@@ -118,6 +118,7 @@ def predict_next_purchase(spark, base, today: str = TODAY, n: int = 100, horizon
     rfm = rfm_of(spark, base, reuse=True)
     bg = pr.fits_frame(spark, pr.fit_bgnbd(rfm), pr.BGNBD_PARAMS).filter("converged")
     gg = pr.fits_frame(spark, pr.fit_gamma_gamma(rfm), pr.GG_PARAMS).filter("converged")
+    bg = bg.join(gg.select("tenant"), "tenant", "left_semi")  # both fits are needed
     cur = current if current is not None else ledger.current_ledger(Tables(spark, base).contact_ledger)
     statuses = ledger.cooling_off_split(rfm, cur, today)
     scores = _scores(rfm, bg, gg, horizon)

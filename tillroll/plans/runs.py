@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import campaign, catalog, ingest, ledger, lists, mapping, outcomes
 from tillroll.plans import campaign_jobs, ingest_jobs, outcome_jobs, prediction_jobs, segment_jobs
-from tillroll.sources.outputs import VersionedTable, export_csv
+from tillroll.sources.outputs import StoredLists, VersionedTable, export_csv
 from tillroll.sources.tables import Tables
 
 
@@ -31,6 +31,10 @@ def _table(spark: SparkSession, out: str, name: str) -> VersionedTable:
     return VersionedTable(spark, f"{out.rstrip('/')}/{name}")
 
 
+def _lists(spark: SparkSession, out: str, name: str) -> StoredLists:
+    return StoredLists(spark, f"{out.rstrip('/')}/{name}")
+
+
 def _next(table: VersionedTable) -> int:
     return (table.latest_version() or 0) + 1
 
@@ -46,16 +50,16 @@ def run_ingest(spark: SparkSession, base: str, out: str) -> DataFrame:
     Merging uses the first-wins rule over old master and new lines together, so a
     re-run, or a run after a stop, leaves the master exactly as one clean run would."""
     lines = ingest_jobs.lines_of(spark, base)
-    bound = ingest_jobs.upload_bound(spark, base)
     rejected = _table(spark, out, "rejected_uploads")
     rejected.commit(ingest.invalid_phone_values(lines), _next(rejected))
     master = _table(spark, out, "master")
-    accepted = ingest.accepted_lines(lines, bound)
+    accepted = ingest.accepted_lines(lines)
     old = master.read()
-    merged = ingest.dedupe_first(accepted.select(*ingest.MASTER_COLUMNS), upload_bound=bound) if old is None \
+    merged = ingest.dedupe_first(accepted.select(*ingest.MASTER_COLUMNS)) if old is None \
         else ingest.merge_into_master(old.select(*ingest.MASTER_COLUMNS), accepted)
     master.commit(merged, _next(master), partition_by=["tenant"])
-    return master.read().select(*ingest.MASTER_COLUMNS)
+    stored = master.read()
+    return merged.limit(0) if stored is None else stored.select(*ingest.MASTER_COLUMNS)
 
 
 def run_build_segment(spark: SparkSession, base: str, out: str, segment_id: int, rule_text: str,
@@ -63,9 +67,7 @@ def run_build_segment(spark: SparkSession, base: str, out: str, segment_id: int,
     """Cut the flagship segment, store its rows as a new list and register one catalog
     row per tenant with the rule text, order period and number of distinct customers."""
     rows = segment_jobs.build_segment(spark, base, **params).withColumn("segment_id", F.lit(int(segment_id)))
-    segs = _table(spark, out, "segments")
-    segs.commit(rows, _next(segs), partition_by=["segment_id"])
-    stored = segs.read().filter(F.col("segment_id") == segment_id)
+    stored = _lists(spark, out, "segments").store(segment_id, rows)
     entry = stored.groupBy("tenant").agg(
         F.min("order_date").alias("period_start"), F.max("order_date").alias("period_end"),
         F.count_distinct("phone").alias("size")).select(
@@ -73,8 +75,8 @@ def run_build_segment(spark: SparkSession, base: str, out: str, segment_id: int,
         F.lit(rule_text).alias("rule_text"), F.lit(_now()).cast("timestamp_ntz").alias("created_at"), "size")
     cat = _table(spark, out, "segment_catalog")
     old = cat.read()
-    cat.commit(entry if old is None else catalog.insert_once(old, entry, key="segment_id",
-                                                               order=("created_at", "tenant")), _next(cat))
+    cat.commit(entry if old is None else catalog.insert_once(old, entry, key=("tenant", "segment_id"),
+                                                               order=("created_at",)), _next(cat))
     return stored
 
 
@@ -85,7 +87,12 @@ def run_build_campaign(spark: SparkSession, base: str, out: str, campaign_ids=No
     if campaign.short_code_collisions(msgs).limit(1).count():
         raise ShortCodeCollision("a short code maps to two links; lengthen the code")
     messages = _table(spark, out, "messages")
-    messages.commit(msgs, _next(messages), partition_by=["campaign_id"])
+    old = messages.read()
+    if old is not None:  # lists built before stay unless they are built again
+        rest = old.select(*msgs.columns).join(msgs.select("campaign_id").distinct(), "campaign_id", "left_anti")
+        messages.commit(rest.select(*msgs.columns).unionByName(msgs), _next(messages), partition_by=["campaign_id"])
+    else:
+        messages.commit(msgs, _next(messages), partition_by=["campaign_id"])
     links = _table(spark, out, "short_links")
     old = links.read()
     new_links = campaign.short_code_dictionary(msgs)
@@ -107,12 +114,11 @@ def run_send(spark: SparkSession, base: str, out: str, campaign_id: str, today:
     ids, the tenant ledger upsert, and one send result row per list (stored once)."""
     t = Tables(spark, base)
     rows = t.message_rows.filter(F.col("campaign_id") == campaign_id)
-    payload = _table(spark, out, "payloads")
-    payload.commit(campaign.gateway_records(campaign.dispatch_plan(rows, after_h, gap_h, batch)), _next(payload))
+    _lists(spark, out, "payloads").store(
+        campaign_id, campaign.gateway_records(campaign.dispatch_plan(rows, after_h, gap_h, batch)))
     parsed = campaign.parse_replies(t.send_replies.filter(F.col("campaign_id") == campaign_id))
     with_ids = campaign.attach_msgids(rows, parsed).withColumn("msgid", F.col("new_msgid")).drop("new_msgid")
-    sent = _table(spark, out, "sent_lists")
-    sent.commit(with_ids, _next(sent))
+    sent = _lists(spark, out, "sent_lists").store(campaign_id, with_ids)
     tenant_rows = rows.join(t.message_lists.select("campaign_id", "tenant"), "campaign_id").select("tenant", "phone")
     led = _table(spark, out, "ledger")
     current = led.read()
@@ -126,7 +132,7 @@ def run_send(spark: SparkSession, base: str, out: str, campaign_id: str, today:
     old = res.read()
     res.commit(result if old is None else catalog.insert_once(old, result, key="file", order=("send_time", "tenant")),
                _next(res))
-    return sent.read()
+    return sent
 
 
 def run_measure(spark: SparkSession, base: str, out: str, today: str) -> DataFrame:
@@ -156,26 +162,25 @@ def run_predict(spark: SparkSession, base: str, out: str, today: str, n: int = 1
     stored = led.read()
     current = None if stored is None else stored.withColumnRenamed("label", "user_label")
     prospects = prediction_jobs.predict_next_purchase(spark, base, today=today, n=n, current=current)
-    preds = _table(spark, out, "predictions")
-    preds.commit(prospects, _next(preds))
-    entry = preds.read().groupBy("tenant").agg(F.count(F.lit(1)).alias("size")).select(
-        "tenant", F.lit(_now()).cast("timestamp_ntz").alias("created_at"), "size")
+    preds = _lists(spark, out, "predictions").store(today, prospects.withColumn("list_id", F.lit(today)))
+    entry = preds.groupBy("tenant", "list_id").agg(F.count(F.lit(1)).alias("size")).select(
+        "tenant", "list_id", F.lit(_now()).cast("timestamp_ntz").alias("created_at"), "size")
     cat = _table(spark, out, "prediction_catalog")
     old = cat.read()
-    cat.commit(entry if old is None else old.unionByName(entry), _next(cat))
+    cat.commit(entry if old is None else catalog.insert_once(old, entry, key=("tenant", "list_id"), order=("created_at",)),
+               _next(cat))
     refreshed = prediction_jobs.refresh_ledger(spark, base, today=today, current=current)
     led.commit(refreshed.withColumnRenamed("user_label", "label"), _next(led))
-    return preds.read()
+    return preds
 
 
-def run_merge_lists(spark: SparkSession, base: str, out: str, upload_ids=None) -> DataFrame:
-    """Store the merged list and its figures (rows, distinct customers, date span)."""
-    merged = lists.merge_lists(ingest_jobs.lines_of(spark, base), upload_ids, ingest_jobs.upload_bound(spark, base))
-    table = _table(spark, out, "merged_lists")
-    table.commit(merged, _next(table))
-    stored = table.read()
-    return stored.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("phone").alias("customers"),
+def run_merge_lists(spark: SparkSession, base: str, out: str, list_id: str, upload_ids=None) -> DataFrame:
+    """Store the merged list as ``list_id``, with its figures (rows, distinct customers, date span)."""
+    merged = lists.merge_lists(ingest_jobs.lines_of(spark, base), upload_ids)
+    stored = _lists(spark, out, "merged_lists").store(list_id, merged.withColumn("list_id", F.lit(list_id)))
+    figures = stored.agg(F.lit(list_id).alias("list_id"), F.count(F.lit(1)).alias("rows"), F.count_distinct("phone").alias("customers"),
                       F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    return _lists(spark, out, "merged_list_catalog").store(list_id, figures)
 
 
 def run_dispatch_subset(spark: SparkSession, base: str, out: str, campaign_id: str, start: int, end: int,
@@ -183,15 +188,15 @@ def run_dispatch_subset(spark: SparkSession, base: str, out: str, campaign_id: s
     """Store rows start..end of a list as a new list (original untouched)."""
     subset = campaign_jobs.dispatch_subset(spark, base, campaign_id, start, end) \
         .withColumn("source_list", F.col("campaign_id")).withColumn("campaign_id", F.lit(new_list_id))
-    table = _table(spark, out, "subsets")
-    table.commit(subset, _next(table))
-    return table.read()
+    return _lists(spark, out, "subsets").store(new_list_id, subset)
 
 
 def run_delete(spark: SparkSession, base: str, out: str, upload_ids: DataFrame, segment_ids: DataFrame) -> dict:
-    """Rewrite the catalog and content tables without the deleted lists."""
+    """Rewrite the catalog and content tables without the deleted lists.
+
+    Lists deleted by earlier runs stay deleted: the stored tables, if any, are the state used."""
     t = Tables(spark, base)
-    tables = {n: getattr(t, n) for n in ("upload_files", "column_maps", "order_uploads", "segment_files",
+    tables = {n: stored if (stored := _table(spark, out, n).read()) is not None else getattr(t, n) for n in ("upload_files", "column_maps", "order_uploads", "segment_files",
                                          "segment_rows")}
     rest = catalog.delete_cascade(tables, upload_ids, segment_ids)
     for name, df in rest.items():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import segments as seg
 from tillroll.operators.indexing import ordered_index
-from tillroll.plans.ingest_jobs import INGEST_ORDER_UPLOAD_SQL, master_of
+from tillroll.plans.ingest_jobs import INGEST_ORDER_UPLOAD_SQL, master_of, master_once
 
 # Default "now" of the segment form; every job takes it as a parameter.
 AS_OF = "2019-07-01 00:00:00"
@@ -20,7 +20,7 @@ def build_segment(spark: SparkSession, base: str, as_of: str = AS_OF, days: int
     """Lapsed frequent buyers within a spend band: latest order at least ``days`` before
     ``as_of``, more than ``n`` distinct order dates, total spend strictly in (lo, hi).
     Rows are numbered by order date, phone, upload and line."""
-    master = master_of(spark, base).filter(F.col("phone").isNotNull() & F.col("order_date").isNotNull())
+    master = master_once(spark, base).filter(F.col("phone").isNotNull() & F.col("order_date").isNotNull())
     rules = [seg.Recency("bigger", days, as_of), seg.OrderCount("bigger", n), seg.TotalSpend(lo, hi)]
     kept = seg.segment(master, rules)
     out = ordered_index(kept, ["order_date", "phone", "upload_id", "line_no"])
@@ -29,22 +29,22 @@ def build_segment(spark: SparkSession, base: str, as_of: str = AS_OF, days: int
 
 def recency_segment(spark, base, op: str = "bigger", days: int = 365, as_of: str = AS_OF):
     """Customers by days since their orders (see ``segments.Recency`` for the comparators)."""
-    return seg.segment(master_of(spark, base), [seg.Recency(op, days, as_of)]).select(*ROW_COLUMNS)
+    return seg.segment(master_once(spark, base), [seg.Recency(op, days, as_of)]).select(*ROW_COLUMNS)
 
 
 def order_count_segment(spark, base, op: str = "biggerAnd", n: int = 3):
     """Customers by their number of distinct order dates."""
-    return seg.segment(master_of(spark, base), [seg.OrderCount(op, n)]).select(*ROW_COLUMNS)
+    return seg.segment(master_once(spark, base), [seg.OrderCount(op, n)]).select(*ROW_COLUMNS)
 
 
 def single_order_spend_segment(spark, base, lo: float = 500.0, hi: float | None = 2000.0):
     """Customers with some order whose total lies strictly inside the band."""
-    return seg.segment(master_of(spark, base), [seg.SingleOrderSpend(lo, hi)]).select(*ROW_COLUMNS)
+    return seg.segment(master_once(spark, base), [seg.SingleOrderSpend(lo, hi)]).select(*ROW_COLUMNS)
 
 
 def total_spend_segment(spark, base, lo: float = 1000.0, hi: float | None = 10000.0):
     """Customers whose total spend lies strictly inside the band."""
-    return seg.segment(master_of(spark, base), [seg.TotalSpend(lo, hi)]).select(*ROW_COLUMNS)
+    return seg.segment(master_once(spark, base), [seg.TotalSpend(lo, hi)]).select(*ROW_COLUMNS)
 
 
 PRODUCT_TERMS = (("Daily Mochi 500g", "biggerAnd", 2), ("Classic Tote Bag", "bigger", None),
@@ -55,7 +55,7 @@ PRODUCT_CONNECTORS = ("or", "and")
 def product_count_segment(spark, base, terms=PRODUCT_TERMS, connectors=PRODUCT_CONNECTORS):
     """Customers by how often they bought given products, terms folded left to right."""
     rule = seg.ProductCount(list(terms), list(connectors))
-    return seg.segment(master_of(spark, base), [rule]).select(
+    return seg.segment(master_once(spark, base), [rule]).select(
         "tenant", "upload_id", "line_no", "phone", "product_name", "amount")
 
 
@@ -64,12 +64,12 @@ MATCH_COLUMNS = ["tenant", "upload_id", "line_no", "phone", "buyer_name", "produ
 
 def include_match_segment(spark, base, column: str = "product_name", op: str = "similar", value: str = "Soap"):
     """Customers having any row where the column compares to / matches the value."""
-    return seg.segment(master_of(spark, base), [seg.IncludeAny(column, op, value)]).select(*MATCH_COLUMNS)
+    return seg.segment(master_once(spark, base), [seg.IncludeAny(column, op, value)]).select(*MATCH_COLUMNS)
 
 
 def exclude_match_segment(spark, base, column: str = "product_name", op: str = "similar", value: str = "Soap"):
     """Customers having no row where the column compares to / matches the value."""
-    return seg.segment(master_of(spark, base), [seg.ExcludeAny(column, op, value)]).select(*MATCH_COLUMNS)
+    return seg.segment(master_once(spark, base), [seg.ExcludeAny(column, op, value)]).select(*MATCH_COLUMNS)
 
 
 def sort_segment(spark, base, column: str | None = None):
@@ -82,7 +82,7 @@ def sort_segment(spark, base, column: str | None = None):
 
 def customer_profile(spark, base, as_of: str = AS_OF):
     """One row per customer with the figures the segment rules test."""
-    return seg.customer_profile(master_of(spark, base), as_of)
+    return seg.customer_profile(master_once(spark, base), as_of)
 
 
 # --- SQL statements of the same results ------------------------------------------------

@@ -19,12 +19,16 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "tillroll", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "tillroll", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    ``shuffle_partitions`` is left to Spark and the cluster unless given.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -11,6 +11,7 @@ no-op, which makes streaming micro-batches and restarted jobs idempotent.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,11 @@ class VersionedTable:
         versions = self._committed()
         return max(versions) if versions else None
 
+    def path(self) -> str:
+        """Folder of the latest version."""
+        versions = self._committed()
+        return versions[max(versions)]
+
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given (default: latest) committed version; None when there is none or it
         holds no rows (an empty partitioned write leaves no data files)."""
@@ -71,6 +77,31 @@ class VersionedTable:
         return True
 
 
+class StoredLists:
+    """Lists of one kind, each under its own id: storing one leaves the others as they are.
+
+    Every list is a ``VersionedTable``, so storing it again replaces it, also by an empty one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def store(self, list_id, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the list ``list_id`` and return it as stored."""
+        table = VersionedTable(self.spark, f"{self.root}/list={quote(str(list_id), safe='')}")
+        table.commit(df, (table.latest_version() or 0) + 1)
+        return table.read()
+
+    def read(self) -> DataFrame | None:
+        """All lists together, or None if none was stored."""
+        fs, path, _ = _fs(self.spark, self.root)
+        if not fs.exists(path):
+            return None
+        tables = [VersionedTable(self.spark, f"{self.root}/{s.getPath().getName()}") for s in fs.listStatus(path)]
+        paths = [t.path() for t in tables if t.latest_version() is not None]
+        return self.spark.read.parquet(*paths) if paths else None
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row, one file per task (the exported list itself is a folder)."""
     df.write.mode("errorifexists").option("header", True).csv(path)

@@ -39,21 +39,6 @@ class Tables:
         return read_table(self.spark, self.base, name)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster when the input arrives in too few splits.
-
-    A large table stored as many files already scans in parallel and is returned as
-    it is (no shuffle). A table stored as a handful of large row groups would put all
-    per-row parsing on a handful of tasks; it is round-robin repartitioned to the
-    default parallelism instead.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def stream_source(spark: SparkSession, source: str) -> str:
     """Path a file stream can watch: a landing folder as it is; a single file as a glob
     (file streams watch folders or globs, not single files)."""

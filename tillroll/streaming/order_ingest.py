@@ -39,10 +39,12 @@ def start(spark: SparkSession, source: str, catalog_base: str, out_root: str, ch
         bad = ingest.invalid_phone_values(lines)
         old_bad = rejected.read()
         rejected.commit(bad if old_bad is None else old_bad.unionByName(bad), version)
-        bound = uploads.count()
-        accepted = ingest.accepted_lines(lines, bound)
+        # An upload stays rejected when some of its lines are delivered again.
+        accepted = ingest.accepted_lines(lines)
+        if old_bad is not None:
+            accepted = accepted.join(old_bad.select("upload_id").distinct(), "upload_id", "left_anti")
         old = master.read()
-        merged = ingest.dedupe_first(accepted.select(*ingest.MASTER_COLUMNS), upload_bound=bound) if old is None \
+        merged = ingest.dedupe_first(accepted.select(*ingest.MASTER_COLUMNS)) if old is None \
             else ingest.merge_into_master(old.select(*ingest.MASTER_COLUMNS), accepted)
         master.commit(merged, version, partition_by=["tenant"])
         lines.unpersist()
