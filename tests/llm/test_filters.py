@@ -114,3 +114,9 @@ def test_url_model_on_held_out_urls(spark):
     model = url_filter.train_url_model(rows.filter("not held"))
     judged = url_filter.judge_urls(rows.filter("held"), model, [], [], key="label").collect()
     assert sum((r.verdict == "block") == (r.label == 1) for r in judged) >= 0.75 * len(judged)
+
+
+def test_long_names_take_no_time():
+    """Made-up strings that an identifier pattern could split in very many ways."""
+    assert secrets.IDENTIFIER.fullmatch("a" * 5000 + "1x") is None
+    assert secrets.IDENTIFIER.fullmatch("someLongName_ofAThing-12/" + "word" * 50)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +32,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 # Names in code and in paths: parts that are words or numbers, in one case or in camel case.
-IDENTIFIER = re.compile(r"[_/+=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[_/+=-]+)*(?:[A-Z]?[a-z]{2,})*(?:[A-Z]+|[0-9]+)?[_/+=-]*")
+# A run of letters is never split again, so the time stays linear.
+IDENTIFIER = re.compile(r"[_/+=-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[_/+=-]++)*+(?:[A-Z]?[a-z]{2,}+)*+(?:[A-Z]++|[0-9]++)?[_/+=-]*+")
 
 MASK = "<secret>"
 
@@ -60,8 +63,9 @@ class SecretFinder:
         """Random strings outside the spans of ``base``."""
         if max(map(len, text.split()), default=0) < 20:
             return []
+        starts, reach = [b[0] for b in base], [0, *accumulate((b[2] for b in base), max)]
         return [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-                if self.looks_random(m[0]) and all(m.end() <= b[0] or b[2] <= m.start() for b in base)]
+                if reach[bisect_left(starts, m.end())] <= m.start() and self.looks_random(m[0])]
 
     def looks_random(self, word: str) -> bool:
         if DIGEST.fullmatch(word) or UUID.fullmatch(word) or not re.search("[0-9]", word) or not re.search("[A-Za-z]", word):
