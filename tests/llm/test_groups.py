@@ -54,6 +54,18 @@ def test_near_duplicates_equal_brute_force(spark):
         assert {tuple(r) for r in rows} == {(i, len(s), expected[i], expected[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_among_many_close_texts(spark):
+    """Texts around the threshold, and texts that only share a long passage, with hardly any hubs."""
+    base, passage = prose(1, 300), prose(2, 200)
+    texts = [edited(base, 0.03 + 0.0003 * k, k) for k in range(150)] + [f"{passage} {prose(50 + k, 70)}" for k in range(100)]
+    sets = {i: shingles(t, 2) for i, t in enumerate(texts, 1)}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    expected = least_reachable(sets, links)
+    assert 105 < len(set(expected.values())) < 245
+    rows = near_duplicates.group_near_duplicates(documents(spark, texts), words=2, hubs=1).collect()
+    assert {r.doc_id: r.component_id for r in rows} == expected
+
+
 def test_near_duplicates_of_repeated_rows_and_none(spark):
     docs = documents(spark, [prose(1, 9), prose(2, 9)])
     rows = near_duplicates.group_near_duplicates(docs.unionAll(docs)).collect()

@@ -7,7 +7,9 @@
 3. In each bucket every document is a candidate for the hub alone, the document that meets
    most others, so a bucket of n documents gives n - 1 pairs. Candidates are compared by their
    whole sets.
-4. Documents that their hub did not bring into one component meet further hubs.
+4. In buckets that still hold several components, documents meet further hubs.
+5. Documents of buckets that are not one component even then go through an exact join on their
+   rarest shingles. No link within a bucket is lost, and no bucket is compared pair by pair.
 
 With 42 bands of 6 bins, two documents of likeness 0.8 miss all common buckets with a
 chance below one in 100,000.
@@ -129,15 +131,54 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("common") >= percent * union).select("a", "b")
 
 
-def _star_pairs(peers: DataFrame, hubs: int) -> DataFrame:
-    """Pairs of a bucket's first ``hubs`` documents with the others of another component."""
+def _star_pairs(peers: DataFrame, hubs: int, percent: int) -> DataFrame:
+    """Pairs of a bucket's first ``hubs`` documents with the others of another component.
+
+    Sets too different in size to be alike make no pair.
+    """
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("meets"), "id"))
     chosen = peers.withColumn("_place", place).filter(F.col("_place") <= hubs).select(
-        "bucket", F.col("id").alias("hub"), F.col("component").alias("_of_hub"))
-    return (peers.join(chosen, "bucket").filter(F.col("component") != F.col("_of_hub"))
+        "bucket", F.col("id").alias("hub"), F.col("component").alias("_of_hub"), F.col("n_shingles").alias("_size"))
+    alike = 100 * F.least("n_shingles", "_size") >= percent * F.greatest("n_shingles", "_size")
+    return (peers.join(chosen, "bucket").filter((F.col("component") != F.col("_of_hub")) & alike)
             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
 
 
+def _rare_pairs(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``rest`` (id, component) that can be alike and are of different components.
+
+    With every set in one common order, two sets that share ``percent`` of their union share
+    one of the first ``size - ceil(percent * size) + 1`` shingles. Rare shingles come first, so documents
+    that only have a common passage in common do not meet.
+    """
+    each = sets.join(rest.select("id"), "id", "left_semi").select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Shingles of one document alone come before all others; they only take up places.
+    ordered = each.join(shared, "shingle").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("known"))
+    places = F.floor(F.col("size") * (100 - percent) / F.lit(100)) + 1 - (F.col("size") - F.size("known"))
+    first = (ordered.filter(places > 0)
+             .select("id", "size", F.size("known").alias("after"), F.posexplode(F.slice("known", F.lit(1), places.cast("int"))).alias("before", "s"))
+             .select("id", "size", "before", (F.col("after") - F.col("before")).alias("after"), F.col("s.shingle").alias("shingle")).join(rest, "id"))
+    range_ = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    first = first.join(range_.select("shingle", "low"), "shingle").checkpoint()
+    # Every pair has a side outside the lowest component, which is mostly the large one.
+    other = first.filter("component != low").select("shingle", *(F.col(c).alias(f"_{c}") for c in ("id", "size", "before", "after", "component")))
+    # They share at most what both have before and from this shingle on.
+    common = F.least("before", "_before") + F.least("after", "_after")
+    met = first.join(other, "shingle").filter(
+        (F.col("component") != F.col("_component")) & ((F.col("component") == F.col("low")) | (F.col("id") < F.col("_id")))
+        & (100 * common >= percent * (F.col("size") + F.col("_size") - common)))
+    return met.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct()
+
+
+def _undecided(peers: DataFrame, joined: DataFrame) -> DataFrame:
+    """``peers`` with their components as in ``joined``, in buckets that hold more than one."""
+    peers = (peers.drop("component").join(joined, "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    mixed = peers.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return peers.join(mixed.select("bucket"), "bucket", "left_semi").checkpoint()
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: int = 8, key: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its key, ``n_shingles``, ``component_id`` and ``kept``.
@@ -158,22 +199,21 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hu
         "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first", "id")).otherwise(F.col("id")).alias("first"))
 
     copies = found.filter("id != first").select("id").distinct()
-    rows = (sketches.filter("n_shingles > 0 and id is not null").select("id", "buckets").join(copies, "id", "left_anti")
-            .select("id", F.explode("buckets").alias("bucket")))
+    rows = (sketches.filter("n_shingles > 0 and id is not null").join(copies, "id", "left_anti")
+            .select("id", "n_shingles", F.explode("buckets").alias("bucket")))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     peers = rows.join(shared, "bucket").checkpoint()
     meets = peers.groupBy("id").agg(F.sum("n").alias("meets"))
-    peers = peers.select("bucket", "id").join(meets, "id").withColumn("component", F.col("id")).checkpoint()
+    peers = peers.drop("n").join(meets, "id").withColumn("component", F.col("id")).checkpoint()
     sets = _shingle_sets(docs, meets.select("id"), words, key, text).checkpoint()
 
-    links = _linked(_star_pairs(peers, 1), sets, percent).checkpoint()
-    joined = components(links)
-    peers = (peers.drop("component").join(joined, "id", "left")
-             .withColumn("component", F.coalesce("component", "id")))
-    mixed = peers.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    peers = peers.join(mixed.select("bucket"), "bucket", "left_semi").checkpoint()
-    more = _linked(_star_pairs(peers, hubs), sets, percent)
-    joined = components(links.unionAll(more).checkpoint())
+    joined = components(_linked(_star_pairs(peers, 1, percent), sets, percent).checkpoint())
+    peers = _undecided(peers, joined)
+    more = _linked(_star_pairs(peers, hubs, percent), sets, percent)
+    joined = components(more.unionAll(joined.select("id", "component")).checkpoint())
+    rest = _undecided(peers, joined).select("id", "component").distinct().checkpoint()
+    more = _linked(_rare_pairs(rest, sets, percent), sets, percent)
+    joined = components(more.unionAll(joined.select("id", "component")).checkpoint())
 
     return (found.join(joined.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "first").alias("component_id"))
