@@ -119,4 +119,4 @@ def test_url_model_on_held_out_urls(spark):
 def test_long_names_take_no_time():
     """Made-up strings that an identifier pattern could split in very many ways."""
     assert secrets.IDENTIFIER.fullmatch("a" * 5000 + "1x") is None
-    assert secrets.IDENTIFIER.fullmatch("someLongName_ofAThing-12/" + "word" * 50)
+    assert secrets.IDENTIFIER.fullmatch("some_Long-12/" + "wordPart" * 50)
