@@ -93,3 +93,11 @@ def test_hyp2f1_against_series(spark):
     for r in df.select("*", hyp2f1(F.col("a"), F.col("b"), F.col("c"), F.col("z"), n).alias("h")).collect():
         ref = _series(r.a, r.b, r.c, r.z)
         assert abs(r.h - ref) <= 1e-12 * abs(ref)
+
+
+def test_slow_hypergeometric_series_is_summed_to_its_end(spark):
+    """2F1(1, 1; 2; z) is -ln(1 - z) / z; close to 1 it takes hundreds of thousands of terms."""
+    one, z = F.lit(1.0), F.col("z")
+    rows = spark.createDataFrame([(0.5,), (0.9999,)], "z double")
+    got = rows.select("z", hyp2f1(one, one, F.lit(2.0), z, series_terms(F.lit(0.0), z)).alias("f")).collect()
+    assert all(abs(r.f + math.log(1 - r.z) / r.z) < 1e-9 for r in got)
