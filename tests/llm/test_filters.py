@@ -24,6 +24,19 @@ def test_secret_spans(spark):
     assert masked[1] == "é <secret>\" x" and masked[7] == "<secret>" and masked[8] is None and masked[2] == texts[1]
 
 
+def test_random_strings_without_digits_and_behind_readable_text(spark):
+    # All keys are made up.
+    letters, short, slashed = "qZpKvXmTbLrWcYnHsJdG", "PdVKsb1DS2S5yXB62gin", "28F9teLbm/zLjc1t73xCG"
+    front = "/download/attachments/"
+    hidden = [(letters, "", ""), (short, front, ""), (short, front, "/index/page"), (slashed, front, ""),
+              (short, "production_download_attachments_", "")]
+    readable = [front + "index", front + "0f8fad5b-d9cb-469f-a165-70867728950e", "-" * 40, "someLongNameOfAnotherThing"]
+    texts = [f"see {before}{key}{after} now" for key, before, after in hidden] + readable
+    rows = {r.doc_id: r.spans for r in secrets.scan_secrets(documents(spark, texts), tokenizer_file("byte_bpe_50k.tiktoken")).collect()}
+    expected = [f"random:{4 + len(before)}:{4 + len(before + key)}" for key, before, _ in hidden] + [""] * len(readable)
+    assert [rows[i] for i in range(1, len(texts) + 1)] == expected
+
+
 def test_tiles_find_moved_passages():
     a, b, c = prose(1, 12).split(), prose(2, 12).split(), prose(3, 30).split()
     assert string_tiling.tile(c + b + c[:5] + a, a + b, 5) == [(30, 12, 12), (47, 0, 12)]

@@ -27,7 +27,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 # Lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hex.
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
@@ -35,6 +36,9 @@ UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 # A run of letters is never split again, so the time stays linear.
 IDENTIFIER = re.compile(r"[_/+=-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[_/+=-]++)*+(?:[A-Z]?[a-z]{2,}+)*+(?:[A-Z]++|[0-9]++)?[_/+=-]*+")
 
+# Where readable text may end and a key begin: parts of paths and assignments, then parts of names.
+PARTS = (re.compile(r"[^/=]+"), re.compile(rf"{UUID.pattern}|[^_+-]+"))
+
 MASK = "<secret>"
 
 
@@ -61,18 +65,37 @@ class SecretFinder:
 
     def random(self, text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Random strings outside the spans of ``base``."""
-        if max(map(len, text.split()), default=0) < 20:
+        if max(map(len, text.split()), default=0) < SHORTEST:
             return []
         starts, reach = [b[0] for b in base], [0, *accumulate((b[2] for b in base), max)]
-        return [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-                if reach[bisect_left(starts, m.end())] <= m.start() and self.looks_random(m[0])]
-
-    def looks_random(self, word: str) -> bool:
-        if DIGEST.fullmatch(word) or UUID.fullmatch(word) or not re.search("[0-9]", word) or not re.search("[A-Za-z]", word):
-            return False
-        if IDENTIFIER.fullmatch(word):
-            return False
-        return len(word) < self.chars_per_token * len(self.library.encode_ordinary(word))
+        return [(start, 3, end) for m in CANDIDATE.finditer(text) if reach[bisect_left(starts, m.end())] <= m.start()
+                for start, end in self.random_parts(text, m.start(), m.end())]
+
+    def random_parts(self, text: str, start: int, end: int, parts: tuple[re.Pattern, ...] = PARTS) -> list[tuple[int, int]]:
+        """The whole of ``text[start:end]`` if it looks random, else what does between its readable parts."""
+        word = text[start:end]
+        if len(word) < SHORTEST or is_known(word):
+            return []
+        if len(word) < self.chars_per_token * len(self.library.encode_ordinary(word)):
+            return [(start, end)]
+        if not parts:
+            return []
+        # A key may hold separators itself, so neighbours that are not readable stay together.
+        runs, joined = [], False
+        for m in parts[0].finditer(text, start, end):
+            if is_known(m[0]):
+                joined = False
+            elif joined:
+                runs[-1][1] = m.end()
+            else:
+                runs.append([m.start(), m.end()])
+                joined = True
+        return [span for run in runs for span in self.random_parts(text, *run, parts[1:])]
+
+
+def is_known(word: str) -> bool:
+    """Whether ``word`` is a digest, a UUID or an identifier."""
+    return any(form.fullmatch(word) for form in (DIGEST, UUID, IDENTIFIER))
 
 
 def listed(spans: list[tuple[int, int, int]]) -> str:
