@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_decimal, parse_integer
 from tillroll.functions.phones import digits_key, phone_key
+from tillroll.operators.catalog import OPEN_END, OPEN_START
 
 # Gateway delivery codes and the counter each one feeds; any other code is an error.
 FINISHED_CODES = ("1", "2", "4")
@@ -66,10 +67,10 @@ def typed_figures(df: DataFrame) -> DataFrame:
                      parse_decimal(F.col("revenue")).alias("revenue"))
 
 
-def traffic_by_source(traffic: DataFrame, prefix: str, start: str, end: str) -> DataFrame:
-    """Latest figures of each source/medium containing ``prefix`` fetched in [start, end]."""
-    inside = traffic.filter(F.col("fetched_at").between(F.lit(start).cast("timestamp_ntz"),
-                                                        F.lit(end).cast("timestamp_ntz"))
+def traffic_by_source(traffic: DataFrame, prefix: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Latest figures of each source/medium containing ``prefix`` fetched in [start, end]; None leaves an end open."""
+    inside = traffic.filter(F.col("fetched_at").between(F.lit(start or OPEN_START).cast("timestamp_ntz"),
+                                                        F.lit(end or OPEN_END).cast("timestamp_ntz"))
                             & F.col("source_medium").contains(prefix))
     return typed_figures(latest_fetch(inside))
 

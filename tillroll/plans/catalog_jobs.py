@@ -11,10 +11,8 @@ from tillroll.plans.ingest_jobs import (INGEST_ORDER_UPLOAD_SQL, CANONICAL_ORDER
 from tillroll.operators import sketches
 from tillroll.sources.tables import Tables
 
-# Defaults of the list pages: every tenant, the whole calendar.
+# Default of the upload page.
 CHANNEL = "webshop"
-PERIOD_START = "2018-01-01 00:00:00"
-PERIOD_END = "2019-12-31 23:59:59"
 
 
 def _busiest_tenant(df: DataFrame) -> str | None:
@@ -41,8 +39,8 @@ def uploads_of_tenant(spark, base, tenant: str | None = None):
         "upload_id", "tenant", "file_name", "channel", "period_start", "period_end", "uploaded_at")
 
 
-def lists_in_period(spark, base, tenant: str | None = None, start: str = PERIOD_START, end: str = PERIOD_END):
-    """Segments whose period lies inside the range and campaigns created in it."""
+def lists_in_period(spark, base, tenant: str | None = None, start: str | None = None, end: str | None = None):
+    """Segments whose period lies inside the range and campaigns created in it (default: all tenants, open range)."""
     t = Tables(spark, base)
     return catalog.lists_in_period(t.segment_files, t.message_lists, tenant, start, end)
 
@@ -125,12 +123,12 @@ WHERE channel IS NOT NULL AND channel NOT IN ('webshop', 'mallnova', 'bazaarly',
 
 UPLOADS_OF_TENANT_SQL = "SELECT upload_id, tenant, file_name, channel, period_start, period_end, uploaded_at FROM upload_files"
 
-LISTS_IN_PERIOD_SQL = f"""
+LISTS_IN_PERIOD_SQL = """
 SELECT 'segment' AS kind, CAST(segment_id AS VARCHAR) AS list_id, tenant, created_at FROM segment_files
-WHERE period_start >= TIMESTAMP '{PERIOD_START}' AND period_end <= TIMESTAMP '{PERIOD_END}'
+WHERE period_start >= TIMESTAMP '0001-01-01 00:00:00' AND period_end <= TIMESTAMP '9999-12-31 23:59:59'
 UNION ALL
 SELECT 'message', campaign_id, tenant, created_at FROM message_lists
-WHERE created_at BETWEEN TIMESTAMP '{PERIOD_START}' AND TIMESTAMP '{PERIOD_END}'
+WHERE created_at BETWEEN TIMESTAMP '0001-01-01 00:00:00' AND TIMESTAMP '9999-12-31 23:59:59'
 """
 
 _BUSIEST = "(SELECT tenant FROM message_lists GROUP BY tenant ORDER BY count(*) DESC, tenant LIMIT 1)"
