@@ -104,6 +104,15 @@ def test_toxicity(spark, lexicon):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, s in scores.items() if s < 0.5)
 
 
+def test_substitutes_at_the_edges_of_words():
+    # Made-up insults in made-up spellings.
+    lexicon = toxicity.Lexicon({" snarfles ": 5.0}, frozenset())
+    machine = lexicon.automaton()
+    for text in ["5narfle5", "snarfle$", '"5narfles"', "(5narfle5!)", "snarfles1", "snarfles!!1!", "2024snarfles", "so snarfle5, 5narfles 100"]:
+        assert lexicon.evidence(text, machine) == 5.0 * text.count("narfle"), text
+    assert toxicity.folded("in 1745 or 55 $ !") == " in or "
+
+
 def test_lexicon_without_labels_is_empty(spark):
     empty = toxicity.learn_lexicon(spark.createDataFrame([("a b", 0)], "text string, toxic int"))
     assert toxicity.score_toxicity(documents(spark, ["a"]), empty).first().score < 1e-9

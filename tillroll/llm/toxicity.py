@@ -29,22 +29,43 @@ HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁɡαβεικνορτυχ"
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 _HOMOGLYPHS = str.maketrans(HOMOGLYPHS)
 _HAS_HOMOGLYPH = re.compile(f"[{''.join(HOMOGLYPHS)}]")
-_SUBSTITUTE = re.compile(r"[013457@$!]+(?=[^\W\d_])")
+# A run of letters, digits and signs that is not of letters alone, from its start on.
+_MIXED = re.compile(r"(?<![^\W_])(?<![@$!])[^\W\d_]*+[\d@$!](?:[^\W_]|[@$!])*+")
+_LETTER = re.compile(r"[^\W\d_]")
+_SIGNS = re.compile(r"[\d@$!]+")
+_EDGES = re.compile(r"^[\d@$!]+|[\d@$!]+$")
+# "!" at the end of a word, also as "!!!1!".
+_SHOUT = re.compile(r"!(?:![!1]*)?$")
 _NO_LETTER = re.compile(r"[\W\d_]+")
 _USES = pa.schema([("entry", pa.string()), ("toxic", pa.int64()), ("uses", pa.int64()), ("texts", pa.int64())])
 
 
-def _unmasked(match: re.Match) -> str:
-    before = match.string[match.start() - 1:match.start()]
-    return "".join(map(SUBSTITUTES.get, match[0])) if not before or before.isalpha() or before.isspace() else match[0]
+def _letters_for(signs: re.Match) -> str:
+    """The letters that ``signs`` imitate; with a digit that imitates none, they are a number."""
+    return "".join(SUBSTITUTES[s] for s in signs[0]) if SUBSTITUTES.keys() >= set(signs[0]) else signs[0]
 
 
-def folded(text: str) -> str:
-    """Lower-case words between single spaces, with imitated letters put right."""
+def _spaced(text: str) -> str:
+    return f" {_NO_LETTER.sub(' ', text).strip()} "
+
+
+def folded(text: str, weigh: Callable[[str], float] | None = None) -> str:
+    """Lower-case words between single spaces, with imitated letters put right.
+
+    Digits and signs at the edge of a word may imitate letters or just stand beside it. They are
+    taken for letters, unless the word without them has more weight by ``weigh``.
+    """
+    def unmasked(match: re.Match) -> str:
+        if not _LETTER.search(match[0]):
+            return match[0]
+        run = _SHOUT.sub("", match[0])
+        whole, inner = (_SIGNS.sub(_letters_for, r) for r in (run, _EDGES.sub("", run)))
+        return inner if weigh and inner != whole and weigh(_spaced(inner)) > weigh(_spaced(whole)) else whole
+
     text = text.lower()
     if _HAS_HOMOGLYPH.search(text):
         text = text.translate(_HOMOGLYPHS)
-    return f" {_NO_LETTER.sub(' ', _SUBSTITUTE.sub(_unmasked, text)).strip()} "
+    return _spaced(_MIXED.sub(unmasked, text))
 
 
 def entries_of(word: str, shortest: int = 4, longest: int = 8) -> list[str]:
@@ -77,16 +98,20 @@ class Lexicon:
         return machine
 
     def evidence(self, text: str, machine) -> float:
-        """Sum of the weights in a folded text, less what its length makes likely."""
-        total = 0.0
-        if len(machine):
-            found = [(end - size + 1, end + 1, weight) for end, (size, weight) in machine.iter(text)]
-            spared = [(a, b) for a, b, weight in found if weight is None]
-            # Spaces belong to both neighbours, so a phrase covers all entries that start in it.
-            cancelled = {a for a, _, weight in found if weight is not None
-                         and any(s <= a < e - 1 for s, e in spared)} if spared else ()
-            total = sum(weight for a, _, weight in found if weight is not None and a not in cancelled)
-        return total - self.per_word * (text.count(" ") - 1)
+        """Sum of the weights in a text, less what its length makes likely."""
+        text = folded(text, lambda word: self.weight(word, machine))
+        return self.weight(text, machine) - self.per_word * (text.count(" ") - 1)
+
+    def weight(self, text: str, machine) -> float:
+        """Sum of the weights in a folded text."""
+        if not len(machine):
+            return 0.0
+        found = [(end - size + 1, end + 1, weight) for end, (size, weight) in machine.iter(text)]
+        spared = [(a, b) for a, b, weight in found if weight is None]
+        # Spaces belong to both neighbours, so a phrase covers all entries that start in it.
+        cancelled = {a for a, _, weight in found if weight is not None
+                     and any(s <= a < e - 1 for s, e in spared)} if spared else ()
+        return sum(weight for a, _, weight in found if weight is not None and a not in cancelled)
 
     def score(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * evidence + self.offset))))
@@ -165,7 +190,7 @@ def _scaled(lexicon: Lexicon, rows: DataFrame) -> Lexicon:
 
     def make():
         machine = lexicon.automaton()
-        return lambda texts, toxic: ([lexicon.evidence(folded(t), machine) for t in texts], toxic)
+        return lambda texts, toxic: ([lexicon.evidence(t, machine) for t in texts], toxic)
 
     # Evidence is rounded and held within bounds, so there are at most 401 x 2 groups.
     grouped = (map_rows(rows, ["text", "toxic"], schema, make)
@@ -192,7 +217,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, key: str = "doc_id", text:
 
     def make():
         machine = lexicon.automaton()
-        return lambda keys, texts: (keys, [lexicon.score(lexicon.evidence(folded(t), machine)) for t in texts])
+        return lambda keys, texts: (keys, [lexicon.score(lexicon.evidence(t, machine)) for t in texts])
 
     return map_rows(docs, [F.col(key).cast("long").alias(key), F.coalesce(F.col(text), F.lit("")).alias("text")], schema, make)
 
@@ -211,6 +236,6 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5, text:
     """The rows of ``docs`` whose text scores below ``threshold``; rows with a null text stay."""
     def make():
         machine = lexicon.automaton()
-        return lambda t: lexicon.score(lexicon.evidence(folded(t), machine)) < threshold
+        return lambda t: lexicon.score(lexicon.evidence(t, machine)) < threshold
 
     return keep_texts(docs, text, make)
