@@ -51,6 +51,23 @@ def map_rows(df: DataFrame, columns: list[Column | str], schema: pa.Schema,
     return df.select(*columns).mapInArrow(run, from_arrow_schema(schema))
 
 
+def map_steps(df: DataFrame, columns: list[Column | str], schema: pa.Schema,
+              work: Callable[[Iterator[list[list]]], Iterator[Iterable]]) -> DataFrame:
+    """Apply a generator to the rows of each task, for results that sum up many rows.
+
+    ``work`` takes the steps of a task, each a list of column values, and yields lists of column values.
+    """
+    from pyspark.sql.pandas.types import from_arrow_schema
+
+    bound_batches(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for values in work(steps(batches)):
+            yield record_batch(values, schema)
+
+    return df.select(*columns).mapInArrow(run, from_arrow_schema(schema))
+
+
 def replace_texts(df: DataFrame, text: str, make: Callable[[], Callable[[str], str]]) -> DataFrame:
     """``df`` with ``make()(value)`` in the column ``text``; null stays null. No other column is decoded."""
     return _map_text(df, text, make, lambda batch, at, new: batch.set_column(at, batch.schema.field(at), pa.array(new, batch.schema.types[at])))

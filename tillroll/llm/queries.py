@@ -5,11 +5,11 @@ Every query takes the session and the folder that holds the tables as ``<name>.p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (byte_bpe, near_duplicates, order_minhash, secrets, sharding, string_tiling, token_counts,
-                          token_files, toxicity, url_filter)
+from tillroll.llm import (byte_bpe, collocations, near_duplicates, order_minhash, quality, secrets, sharding, source_divergence,
+                          string_tiling, token_counts, token_files, toxicity, url_filter)
 from tillroll.llm.vocabulary import tokenizer_file
 from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import read_table
@@ -19,6 +19,11 @@ ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 
 
+def _held_out() -> Column:
+    """A fifth of all documents, whose labels no model learns from."""
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0
+
+
 def leaks_in_documents(spark: SparkSession, base: str) -> DataFrame:
     """The documents that contain benchmark items, with the items."""
     return string_tiling.find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
@@ -38,7 +43,7 @@ def duplicate_groups_of_documents(spark: SparkSession, base: str) -> DataFrame:
 def toxicity_of_documents(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity score of every document. A fifth of the labels is held out of the learning."""
     docs = read_table(spark, base, "documents")
-    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0
+    held_out = _held_out()
     known = read_table(spark, base, "labels").filter(~held_out)
     lexicon = toxicity.learn_lexicon(toxicity.labelled_sample(docs, known))
     scored = toxicity.score_toxicity(docs, lexicon)
@@ -77,3 +82,21 @@ def token_file_contents(spark: SparkSession, base: str) -> DataFrame:
     folder = token_files.write_token_files(read_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"),
                                            checkpoint_dir(spark))
     return token_files.read_token_files(spark, folder)
+
+
+def quality_of_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document. A fifth of the labels is held out of the learning."""
+    docs = read_table(spark, base, "documents")
+    model = quality.train_quality_model(docs, read_table(spark, base, "labels").filter(~_held_out()))
+    return quality.score_quality(docs, model).select("doc_id", _held_out().alias("held_out"), "score",
+                                                     (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def wording_of_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How much the sources of each language differ, and the terms that set each apart."""
+    return source_divergence.compare_sources(read_table(spark, base, "documents"))
+
+
+def phrases_of_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words stand together most notably."""
+    return collocations.mine_collocations(read_table(spark, base, "documents"))
