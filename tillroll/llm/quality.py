@@ -10,8 +10,8 @@ number for each word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +23,36 @@ from tillroll.llm.batches import keep_texts, map_rows
 
 BUCKETS = 2**16
 NGRAMS = range(2, 5)
-_KNOWN_WORDS = 100_000  # words that a task remembers
+_KNOWN_WORDS, _KNOWN_PARTS = 200_000, 400_000  # what a task remembers
 # Features of their own: the end of each text, so that an empty one has a feature, and a word
 # that repeats the one before it.
 _END, _AGAIN = 0, 1
 
 
-@lru_cache(_KNOWN_WORDS)
-def word_features(word: str) -> list[int]:
-    """Buckets of the word and of its n-grams with a mark at both ends. Case and signs matter."""
+def _bucket(part: str) -> int:
+    return 2 + xxhash.xxh3_64_intdigest(part.encode()) % (BUCKETS - 2)
+
+
+class _Known(dict):
+    """Remembers what ``find`` gives for each key, within bounds: few n-grams make up most words."""
+
+    def __init__(self, find: Callable[[str], object], most: int):
+        self.find, self.most = find, most
+
+    def __missing__(self, key: str):
+        if len(self) >= self.most:
+            self.clear()
+        self[key] = value = self.find(key)
+        return value
+
+
+def word_parts(word: str) -> list[str]:
+    """The n-grams of a word with a mark at both ends. Case and signs matter."""
     marked = f"<{word}>"
-    parts = [f"={word}", *(marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1))]
-    return [2 + xxhash.xxh3_64_intdigest(p.encode()) % (BUCKETS - 2) for p in parts]
+    return [marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1)]
 
 
-def text_features(text: str) -> np.ndarray:
+def text_features(text: str, buckets: dict[str, int]) -> np.ndarray:
     """The buckets of a whole text, whose words end at white space."""
     words = text.split()
     found = [_END]
@@ -45,7 +60,8 @@ def text_features(text: str) -> np.ndarray:
         if word == before:
             found.append(_AGAIN)
         else:
-            found += word_features(word)
+            found.append(_bucket(f"={word}"))
+            found += map(buckets.__getitem__, word_parts(word))
     return np.array(found, np.int32)
 
 
@@ -59,16 +75,13 @@ class QualityModel:
     def scorer(self):
         """A function from text to the probability of good quality."""
         gains = self.gains.tolist()
+        parts = _Known(lambda part: gains[_bucket(part)], _KNOWN_PARTS)
 
-        class Words(dict):
-            def __missing__(self, word):
-                if len(self) >= _KNOWN_WORDS:
-                    self.clear()
-                found = word_features(word)
-                self[word] = value = (sum(map(gains.__getitem__, found)), len(found))
-                return value
+        def gain_of(word: str) -> tuple[float, int]:
+            found = word_parts(word)
+            return gains[_bucket(f"={word}")] + sum(map(parts.__getitem__, found)), len(found) + 1
 
-        known, again = Words(), (gains[_AGAIN], 1)
+        known, again = _Known(gain_of, _KNOWN_WORDS), (gains[_AGAIN], 1)
 
         def score(text: str | None) -> float:
             total, count, before = gains[_END], 1, None
@@ -96,8 +109,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = 5_000, f
     schema = pa.schema([("key", pa.int64()), ("label", pa.int32()), ("drawn", pa.binary())])
 
     def make():
+        buckets = _Known(_bucket, _KNOWN_PARTS)
+
         def drawn(value: str | None) -> bytes:
-            found = text_features(value or "")
+            found = text_features(value or "", buckets)
             return np.random.default_rng(len(found)).choice(found, features).tobytes()
         return lambda keys, labels_, texts: (keys, labels_, map(drawn, texts))
 
