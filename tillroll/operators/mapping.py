@@ -74,8 +74,10 @@ def _pick(source_columns: list[str], selector: Column) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def canonical_lines(order_uploads: DataFrame, column_maps: DataFrame, upload_files: DataFrame) -> DataFrame:
-    """Every raw order line in the canonical typed layout of its upload's current mapping.
+def canonical_lines(order_uploads: DataFrame, column_maps: DataFrame, upload_files: DataFrame,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every raw order line in the canonical typed layout of its upload's current mapping,
+    with the raw columns named in ``carry`` unchanged.
 
     Repeated raw lines stay. Lines of uploads missing from the catalog are dropped.
     The mapping and catalog tables hold one row per upload, so Catalyst/AQE broadcast
@@ -97,7 +99,7 @@ def canonical_lines(order_uploads: DataFrame, column_maps: DataFrame, upload_fil
     # keeps every generated method small enough for whole-stage code generation.
     picked = lines.select(
         "tenant", F.col("upload_id").cast("bigint").alias("upload_id"), F.col("line_no").cast("int").alias("line_no"),
-        *[_pick(raw_cols[r], F.col(f"{r}_col")).alias(f"_{r}") for r in ROLES])
+        *[_pick(raw_cols[r], F.col(f"{r}_col")).alias(f"_{r}") for r in ROLES], *carry)
     trimmed = picked.select("*", trim_blanks(F.col("_order_date")).alias("_date_t"),
                             trim_blanks(F.col("_amount")).alias("_amount_t"))
     return trimmed.select(
@@ -110,4 +112,5 @@ def canonical_lines(order_uploads: DataFrame, column_maps: DataFrame, upload_fil
         parse_order_time_trimmed(F.col("_date_t")).alias("order_date"),
         F.col("_amount").alias("amount_text"),
         parse_decimal_trimmed(F.col("_amount_t")).alias("amount"),
+        *carry,
     )

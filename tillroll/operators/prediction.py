@@ -51,7 +51,7 @@ def rfm_summary(transactions: DataFrame, end: str | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("_k"), F.min("day").alias("_first"), F.max("day").alias("_last"),
         F.sum("_amt").alias("_total"), F.min_by("_amt", "day").alias("_first_amt"))
     if end is None:
-        ends = days.groupBy("tenant").agg(F.max("day").alias("_end"))
+        ends = cust.groupBy("tenant").agg(F.max("_last").alias("_end"))
         cust = cust.join(ends, "tenant")
     else:
         cust = cust.withColumn("_end", F.lit(end).cast("date"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import catalog, ingest
-from tillroll.plans.ingest_jobs import (INGEST_ORDER_UPLOAD_SQL, CANONICAL_ORDER_LINES_SQL, lines_of, master_of,
-                                        master_once)
+from tillroll.plans.ingest_jobs import (INGEST_ORDER_UPLOAD_SQL, CANONICAL_ORDER_LINES_SQL, lines_of, master_of)
 from tillroll.operators import sketches
 from tillroll.sources.tables import Tables
 
@@ -104,7 +103,7 @@ def approx_spend_quantiles(spark, base):
 def tenant_overview(spark, base):
     """Per tenant dashboard of uploads, rejections, master rows, customers, orders, revenue."""
     lines = lines_of(spark, base)
-    return sketches.tenant_overview(Tables(spark, base).upload_files, lines, master_once(spark, base),
+    return sketches.tenant_overview(Tables(spark, base).upload_files, lines, master_of(spark, base),
                                     ingest.rejected_uploads(lines))
 
 

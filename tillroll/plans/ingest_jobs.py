@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.phones import phone_key, send_phone
 from tillroll.operators import ingest, mapping
-from tillroll.session import checkpoint_dir
+from tillroll.sources.outputs import VersionedTable
 from tillroll.sources.tables import Tables
 
 
@@ -16,14 +16,15 @@ def lines_of(spark: SparkSession, base: str) -> DataFrame:
     return mapping.canonical_lines(t.order_uploads, t.column_maps, t.upload_files)
 
 
-def master_of(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.build_master(lines_of(spark, base))
+# Session setting that names the folder where ``run_ingest`` keeps its tables.
+STORE_SETTING = "spark.tillroll.store"
 
 
-def master_once(spark: SparkSession, base: str) -> DataFrame:
-    """The order master, computed now and stored, for jobs that read it more than once."""
-    checkpoint_dir(spark)
-    return master_of(spark, base).checkpoint()
+def master_of(spark: SparkSession, base: str) -> DataFrame:
+    """The order master: as ``run_ingest`` stored it, if the session names its folder, else from the raw lines."""
+    store = spark.conf.get(STORE_SETTING, None)
+    stored = VersionedTable(spark, f"{store.rstrip('/')}/master").read() if store else None
+    return ingest.build_master(lines_of(spark, base)) if stored is None else stored.select(*ingest.MASTER_COLUMNS)
 
 
 def canonical_order_lines(spark: SparkSession, base: str) -> DataFrame:

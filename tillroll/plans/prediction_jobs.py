@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import ledger, prediction as pr
 from tillroll.plans import ledger_jobs
-from tillroll.plans.ingest_jobs import INGEST_ORDER_UPLOAD_SQL, master_of, master_once
+from tillroll.plans.ingest_jobs import INGEST_ORDER_UPLOAD_SQL, master_of
+from tillroll.sources.scratch import Scratch
 from tillroll.sources.tables import Tables
 
 TODAY = "2019-07-01"
@@ -24,8 +25,8 @@ def transactions_of(spark, base):
 def rfm_of(spark, base, reuse: bool = False):
     """RFM summary of the tables; ``reuse`` stores it (one row per customer) for jobs
     that read it several times, instead of recomputing it from the raw orders."""
-    rfm = pr.rfm_summary(pr.clean_transactions(master_once(spark, base)))
-    return rfm.checkpoint() if reuse else rfm
+    rfm = pr.rfm_summary(transactions_of(spark, base))
+    return Scratch(spark).store("rfm", rfm) if reuse else rfm
 
 
 def clean_transactions(spark: SparkSession, base: str) -> DataFrame:

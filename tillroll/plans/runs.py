@@ -17,8 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import campaign, catalog, ingest, ledger, lists, mapping, outcomes
-from tillroll.plans import campaign_jobs, ingest_jobs, outcome_jobs, prediction_jobs, segment_jobs
+from tillroll.operators import audit, campaign, catalog, ingest, ledger, lists, mapping, outcomes
+from tillroll.plans import campaign_jobs, customer_jobs, ingest_jobs, outcome_jobs, prediction_jobs, segment_jobs
 from tillroll.sources.outputs import StoredLists, VersionedTable, export_csv
 from tillroll.sources.tables import Tables
 
@@ -62,6 +62,13 @@ def run_ingest(spark: SparkSession, base: str, out: str) -> DataFrame:
     return merged.limit(0) if stored is None else stored.select(*ingest.MASTER_COLUMNS)
 
 
+def run_audit(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write every faulty line with its fault names to the quarantine table, and return it."""
+    table = _table(spark, out, "quarantine")
+    table.commit(audit.quarantine(customer_jobs.faults_of(spark, base)), _next(table))
+    return table.read()
+
+
 def run_build_segment(spark: SparkSession, base: str, out: str, segment_id: int, rule_text: str,
                       **params) -> DataFrame:
     """Cut the flagship segment, store its rows as a new list and register one catalog
