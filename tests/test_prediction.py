@@ -1,7 +1,10 @@
 """Purchase models: simulated customers with known parameters, series checks, laws."""
 
+import datetime as dt
 import math
 import os
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -109,3 +112,41 @@ def test_score_text_rounds_half_even(spark):
     v = spark.createDataFrame([("t", "a", 10.0)], "tenant string, phone string, value double")
     got = {r.phone: (r.p_buy, r.p_buy_text, r.avg_value, r.rank) for r in pr.score_table(e, v).collect()}
     assert got == {"b": (1.0, "100.00%", 0.0, 1), "a": (0.375, "37.50%", 10.0, 2), "c": (0.00125, "0.12%", 0.0, 3)}
+
+
+def test_expected_purchases_near_their_limits(spark):
+    """Where the power series needs thousands of terms and more, as for tenants with hardly any repeat buyers."""
+    cust = [("t", f"c{i}", x, tx, T, 0.0) for i, (x, tx, T) in enumerate([(0, 0, 0), (0, 0, 1), (1, 1, 1), (3, 2, 2), (0, 0, 200)])]
+    rfm = spark.createDataFrame(cust, SCHEMA)
+    for params in ({"r": 0.3, "alpha": 0.05, "a": 0.4, "b": 1.7}, {"r": 0.01, "alpha": 0.01, "a": 0.01, "b": 0.02},
+                   {"r": 2.5, "alpha": 0.4, "a": 3.2, "b": 6.0}, {"r": 0.9, "alpha": 0.03, "a": 1e-5, "b": 2e-5}):
+        got = {r.phone: r.expected for r in pr.expected_purchases(rfm, params, 30).collect()}
+        for _, phone, x, tx, T, _ in cust:
+            ref = _direct_expected(x, tx, T, 30, **params)
+            assert abs(got[phone] - ref) <= 1e-7 * max(1.0, abs(ref)), (params, phone, got[phone], ref)
+    # Without repeat buyers nobody is expected back, not even who bought on the last day.
+    once = rfm.filter("x = 0")
+    fits = pr.fits_frame(spark, pr.fit_bgnbd(once), pr.BGNBD_PARAMS)
+    assert all(0 <= r.expected < 0.001 for r in pr.expected_purchases(once, fits, 30).collect())
+
+
+def test_backtest_compares_forecast_and_purchases(spark):
+    start = dt.date(2019, 1, 1)
+    rng = random.Random(2)
+    rows = [("t", f"p{i}", start + dt.timedelta(days=d), 1.0) for i in range(120)
+            for d in sorted(rng.sample(range(rng.randrange(100), 181), rng.choice([1, 1, 2, 5])))]
+    rows += [("t", "p0", start + dt.timedelta(days=180), 1.0)] * 2
+    rows += [("once", f"q{i}", start + dt.timedelta(days=i), 1.0) for i in range(90)]  # no repeat buyers
+    days = spark.createDataFrame(rows, "tenant string, phone string, day date, amount double")
+    got = {(r.tenant, r.x): r for r in pr.backtest(days, 30).collect()}
+    expected = Counter()
+    for tenant, cut in (("t", start + dt.timedelta(days=150)), ("once", start + dt.timedelta(days=59))):
+        for phone in {r[1] for r in rows if r[0] == tenant}:
+            bought = {r[2] for r in rows if r[:2] == (tenant, phone)}
+            before = sum(d <= cut for d in bought)
+            if before:
+                expected[tenant, before - 1, "customers"] += 1
+                expected[tenant, before - 1, "actual"] += len(bought) - before
+    assert {(*k, f): r[f] for k, r in got.items() for f in ("customers", "actual") if r[f]} == +expected
+    assert got["once", 0].actual == 0 and 0 <= got["once", 0].expected < 1
+    assert all(0 < r.expected < 3 * r.customers for k, r in got.items() if k[0] == "t")

@@ -56,23 +56,31 @@ def _position() -> Column:
             + F.col("line_no").cast("decimal(10,0)")).cast("decimal(38,0)")
 
 
-def dedupe_first(lines: DataFrame, key=MASTER_KEY) -> DataFrame:
+def dedupe_first(lines: DataFrame, key=MASTER_KEY, also: tuple[Column, ...] = ()) -> DataFrame:
     """One row per distinct key (nulls equal), the first by (upload_id, line_no) surviving.
 
     ``order_date`` and ``amount`` are functions of ``date_text`` and ``amount_text``, so
     they ride along as grouping columns; the surviving position is a ``min`` of one number.
     Partial aggregation collapses copies map-side, and a customer holding a large
     share of all rows spreads over many groups because the key includes the line's
-    other fields.
+    other fields. ``also`` names further aggregates over the copies of a line, kept as columns.
     """
     derived = [c for c in ("order_date", "amount") if c in lines.columns and c not in key]
-    agg = lines.groupBy(*key, *derived).agg(F.min(_position()).alias("_pos"))
-    out = agg.select(*key, *derived, F.expr(f"_pos div {_LINES}BD").alias("upload_id"),
+    agg = lines.groupBy(*key, *derived).agg(F.min(_position()).alias("_pos"), *also)
+    more = agg.columns[len(key) + len(derived) + 1:]
+    out = agg.select(*key, *derived, *more, F.expr(f"_pos div {_LINES}BD").alias("upload_id"),
                      F.expr(f"cast(_pos % {_LINES}BD as int)").alias("line_no"))
     if "tenant" not in key:
         # The tenant of a line is the tenant of its upload.
         out = out.join(lines.select("upload_id", "tenant").distinct(), "upload_id", "left")
-    return out.select(*MASTER_COLUMNS)
+    return out.select(*MASTER_COLUMNS, *more)
+
+
+def upload_figures(lines: DataFrame) -> DataFrame:
+    """Per upload its lines, those with an invalid phone, distinct customers, and first and last order time."""
+    return lines.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(invalid_phone()).alias("invalid_lines"),
+        F.count_distinct("phone").alias("customers"), F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
 
 
 def build_master(lines: DataFrame) -> DataFrame:

@@ -53,6 +53,20 @@ def apply_mapping(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
                        else F.lit(None).cast("string").alias(r) for r in ROLES])
 
 
+def file_lines(cells: DataFrame, column_maps: DataFrame, upload_files: DataFrame) -> DataFrame:
+    """Canonical lines of files as ``sources.files.read_order_files`` gives them, each with a header of its own."""
+    header = cells.filter("line_no = -1").select("upload_id", F.col("cells").alias("_header"))
+    lines = (cells.filter("line_no >= 0").join(header, "upload_id").join(upload_files.select("upload_id", "tenant"), "upload_id")
+             .join(mapping_by_upload(column_maps), "upload_id", "left"))
+
+    def text_of(role: str) -> Column:
+        # 0 where the role is unmapped or names a column that the file lacks.
+        at = F.coalesce(F.array_position("_header", F.col(f"{role}_col")), F.lit(0))
+        return F.when(at > 0, F.get("cells", at - 1))
+
+    return typed_lines(lines.select("tenant", "upload_id", "line_no", *[text_of(r).alias(f"_{r}") for r in ROLES]))
+
+
 def upsert_mapping(column_maps: DataFrame, batch: DataFrame) -> DataFrame:
     """Insert or replace (tenant, upload_id, role) -> source_column; the batch wins.
 
@@ -100,6 +114,11 @@ def canonical_lines(order_uploads: DataFrame, column_maps: DataFrame, upload_fil
     picked = lines.select(
         "tenant", F.col("upload_id").cast("bigint").alias("upload_id"), F.col("line_no").cast("int").alias("line_no"),
         *[_pick(raw_cols[r], F.col(f"{r}_col")).alias(f"_{r}") for r in ROLES], *carry)
+    return typed_lines(picked, carry)
+
+
+def typed_lines(picked: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Canonical lines from tenant, upload_id, line_no and the raw text of each role in ``_<role>``."""
     trimmed = picked.select("*", trim_blanks(F.col("_order_date")).alias("_date_t"),
                             trim_blanks(F.col("_amount")).alias("_amount_t"))
     return trimmed.select(

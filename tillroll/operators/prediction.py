@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_iso_or_t_time
-from tillroll.functions.special import hyp2f1, np_log_gamma, series_terms
-from tillroll.operators.fitting import PenalisedFit
+from tillroll.functions.special import hyp2f1, log_gamma, np_log_gamma, series_terms
+from tillroll.operators.fitting import FitResult, PenalisedFit
 from tillroll.functions.phones import is_digits
 from tillroll.operators.indexing import ordered_index
 
@@ -43,9 +43,9 @@ def clean_transactions(master: DataFrame) -> DataFrame:
                                     F.col("amount_text").cast("double").alias("amount"))
 
 
-def rfm_summary(transactions: DataFrame, end: str | None = None) -> DataFrame:
+def rfm_summary(transactions: DataFrame, end: str | DataFrame | None = None) -> DataFrame:
     """Per customer x, tx, t_obs and m. Several orders on one day form one purchase.
-    The observation end is the tenant's latest day unless given."""
+    The observation end is the tenant's latest day unless given, as one day or as a table of ``tenant`` and ``end``."""
     days = transactions.groupBy(*CUSTOMER, "day").agg(F.sum("amount").alias("_amt"))
     cust = days.groupBy(*CUSTOMER).agg(
         F.count(F.lit(1)).alias("_k"), F.min("day").alias("_first"), F.max("day").alias("_last"),
@@ -53,6 +53,8 @@ def rfm_summary(transactions: DataFrame, end: str | None = None) -> DataFrame:
     if end is None:
         ends = cust.groupBy("tenant").agg(F.max("_last").alias("_end"))
         cust = cust.join(ends, "tenant")
+    elif isinstance(end, DataFrame):
+        cust = cust.join(end.select("tenant", F.col("end").alias("_end")), "tenant")
     else:
         cust = cust.withColumn("_end", F.lit(end).cast("date"))
     x = (F.col("_k") - 1).cast("bigint")
@@ -88,6 +90,34 @@ def bgnbd_loglik_np(pdf, p):
     return ll + np.where(x > 0, np.logaddexp(0.0, z), 0.0)
 
 
+def _expected_by_sum(r: Column, a: Column, b: Column, s: Column, t: Column) -> Column:
+    """Expected purchases in ``t`` days of a customer still active, whose rate is Gamma(r, s)
+    and whose dropout chance p is Beta(a, b): the mean of g(p) / p, g(p) = 1 - (1 + p t / s)^-r.
+
+    k p + (g(1) - k) p^2, with k = r t / s, agrees with g at both ends and has a mean in closed
+    form. What is left is smooth, so a sum over even steps of the logit of p gives it to
+    rounding accuracy, also where a, b or s tend to 0 and the power series needs endless terms.
+    """
+    k, whole = r * t / s, -F.expm1(-r * F.log1p(t / s))
+    log_beta = log_gamma(a) + log_gamma(b) - log_gamma(a + b)
+    step, reach = 0.25, 36.0
+    first = F.least(F.log(s / t), F.lit(0.0)) - reach
+
+    def add(total, i):
+        u = first + i * step
+        log_p, log_q = -_softplus(-u), -_softplus(u)
+        p = F.exp(log_p)
+        rest = -F.expm1(-r * F.log1p(p * t / s)) - k * p - (whole - k) * p * p
+        return total + rest * F.exp((a - 1) * log_p + b * log_q - log_beta)
+
+    steps = F.sequence(F.lit(0), F.ceil((F.lit(reach) - first) / step).cast("int"))
+    return k + (whole - k) * a / (a + b) + step * F.aggregate(steps, F.lit(0.0), add)
+
+
+# Beyond this number of terms the sum above is used instead of the power series.
+_MOST_TERMS = 400
+
+
 def bgnbd_expected(p: Mapping[str, Column], x: Column, tx: Column, t_obs: Column, horizon: Column) -> Column:
     """E[purchases in the next ``horizon`` days | x, tx, T] under BG/NBD.
 
@@ -100,8 +130,10 @@ def bgnbd_expected(p: Mapping[str, Column], x: Column, tx: Column, t_obs: Column
     c = a + b + xd - F.lit(1.0)
     z = t / (alpha + T + t)
     A, B = a + b - F.lit(1.0) - r, a - F.lit(1.0)
-    series = hyp2f1(A, B, c, z, series_terms(A + B - c, z))
-    num = (c / (a - F.lit(1.0))) * (F.lit(1.0) - F.pow(F.lit(1.0) - z, a - F.lit(1.0)) * series)
+    terms = series_terms(A + B - c, z)
+    series = hyp2f1(A, B, c, z, F.least(terms, F.lit(_MOST_TERMS)))
+    num = F.when(terms <= _MOST_TERMS, (c / (a - F.lit(1.0))) * (F.lit(1.0) - F.pow(F.lit(1.0) - z, a - F.lit(1.0)) * series)
+                 ).otherwise(_expected_by_sum(r + xd, a, b + xd, alpha + T, t))
     lz = F.log(a) - F.log(b + xd - F.lit(1.0)) + (r + xd) * (F.log(alpha + T) - F.log(alpha + tx.cast("double")))
     return F.when(x > 0, num * F.exp(-_softplus(lz))).otherwise(num)
 
@@ -179,13 +211,21 @@ def _fit_frame(rows: DataFrame, features: list[str]) -> DataFrame:
 
 
 def fit_bgnbd(rfm: DataFrame, penalty: float = BGNBD_PENALTY, max_iter: int = 80):
-    """Per tenant penalised ML estimate of (r, alpha, a, b); returns a list of FitResult."""
+    """Per tenant penalised ML estimate of (r, alpha, a, b); returns a list of FitResult.
+
+    Where nobody bought twice, all parameters tend to 0, r the fastest: the best model is that nobody comes back.
+    """
     data = _fit_frame(rfm, ["x", "tx", "t_obs"]).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = {r["tenant"]: r["c"] for r in data.groupBy("tenant").agg(F.sum("n").alias("c")).collect()}
+    tenants = data.groupBy("tenant").agg(F.sum("n").alias("c"), F.max("x").alias("most")).collect()
+    counts = {r["tenant"]: r["c"] for r in tenants if r["most"] > 0}
+    limit = dict(zip(BGNBD_PARAMS, (1e-12, 1e-6, 1e-6, 1e-6)))
+    never = [FitResult(r["tenant"], limit, 0.0, r["c"], True) for r in tenants if r["most"] == 0]
     # a and b often run to 0 (a boundary optimum): long steps reach it sooner.
     fitter = PenalisedFit(data, "tenant", BGNBD_PARAMS, bgnbd_loglik_np, penalty,
                           start=[1.0, 1.0, 1.0, 1.0], max_iter=max_iter, max_step=5.0)
-    return fitter.fit(sorted(counts), counts)
+    fits = fitter.fit(sorted(counts), counts) if counts else []
+    data.unpersist()
+    return fits + never
 
 
 def fit_gamma_gamma(rfm: DataFrame, penalty: float = GG_PENALTY, max_iter: int = 80):
@@ -195,7 +235,28 @@ def fit_gamma_gamma(rfm: DataFrame, penalty: float = GG_PENALTY, max_iter: int =
     counts = {r["tenant"]: r["c"] for r in data.groupBy("tenant").agg(F.sum("n").alias("c")).collect()}
     fitter = PenalisedFit(data, "tenant", GG_PARAMS, gg_loglik_np, penalty,
                           start=[1.0, 1.0, 1.0], max_iter=max_iter)
-    return fitter.fit(sorted(counts), counts)
+    fits = fitter.fit(sorted(counts), counts)
+    data.unpersist()
+    return fits
+
+
+def backtest(transactions: DataFrame, horizon: int = 30) -> DataFrame:
+    """Forecast each tenant's last ``horizon`` days from the days before, and compare with what was bought.
+
+    One row per tenant and number x of repeat purchase days before the cut: the customers with it, the
+    purchase days that they had after the cut, and the sum of their forecasts. Customers first seen after
+    the cut don't count. ``transactions`` is read several times; store it if it is costly.
+    """
+    cuts = transactions.groupBy("tenant").agg(F.date_sub(F.max("day"), horizon).alias("end"))
+    dated = transactions.join(cuts, "tenant")
+    rfm = rfm_summary(dated.filter(F.col("day") <= F.col("end")).drop("end"), cuts)
+    params = fits_frame(transactions.sparkSession, fit_bgnbd(rfm), BGNBD_PARAMS)
+    later = (dated.filter(F.col("day") > F.col("end")).select(*CUSTOMER, "day").distinct()
+             .groupBy(*CUSTOMER).agg(F.count(F.lit(1)).alias("bought")))
+    return (rfm.select(*CUSTOMER, "x").join(expected_purchases(rfm, params, horizon), list(CUSTOMER))
+            .join(later, list(CUSTOMER), "left").groupBy("tenant", "x")
+            .agg(F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("bought"), F.lit(0)).alias("actual"),
+                 F.sum("expected").alias("expected")))
 
 
 def fits_frame(spark, results, names) -> DataFrame:

@@ -56,6 +56,12 @@ def fit_gamma_gamma(spark, base):
     return pr.fits_frame(spark, res, pr.GG_PARAMS).drop("converged")
 
 
+def backtest_purchase_model(spark, base, horizon: int = HORIZON_DAYS):
+    """Forecasts for each tenant's last days, made from the days before them, beside the purchases that followed."""
+    days = transactions_of(spark, base).groupBy(*pr.CUSTOMER, "day").agg(F.sum("amount").alias("amount"))
+    return pr.backtest(Scratch(spark).store("days", days), horizon)
+
+
 def expected_purchases(spark, base, params=None, horizon: int = HORIZON_DAYS):
     """Expected purchases per customer in the horizon under given BG/NBD parameters."""
     return pr.expected_purchases(rfm_of(spark, base), params or BGNBD_DEFAULTS, horizon)

@@ -13,6 +13,8 @@ rewritten by deletes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import audit, campaign, catalog, ingest, ledger, lists, mapping, outcomes
 from tillroll.plans import campaign_jobs, customer_jobs, ingest_jobs, outcome_jobs, prediction_jobs, segment_jobs
 from tillroll.sources.outputs import StoredLists, VersionedTable, export_csv
+from tillroll.sources.scratch import Scratch
 from tillroll.sources.tables import Tables
 
 
@@ -62,6 +65,47 @@ def run_ingest(spark: SparkSession, base: str, out: str) -> DataFrame:
     return merged.limit(0) if stored is None else stored.select(*ingest.MASTER_COLUMNS)
 
 
+def run_import_files(spark: SparkSession, files: Iterable[DataFrame], column_maps: DataFrame, upload_files: DataFrame,
+                     out: str) -> DataFrame:
+    """Take uploaded files into the stored tenant masters and return the figures of every upload.
+
+    ``files`` are the results of ``read_order_files``, one for each character set. A file with a malformed phone is
+    rejected whole and its offending values are stored. Every master row counts as added by the first
+    file that brought it, so importing a file again adds nothing and changes no figure.
+    """
+    scratch = Scratch(spark)
+    cells = scratch.store("cells", reduce(DataFrame.unionAll, files))
+    lines = mapping.file_lines(cells, column_maps, upload_files)
+    rejected = _table(spark, out, "rejected_uploads")
+    rejected.commit(ingest.invalid_phone_values(lines), _next(rejected))
+
+    master = _table(spark, out, "master")
+    number, old = _next(master), master.read()
+    new = ingest.accepted_lines(lines).select(*ingest.MASTER_COLUMNS, F.lit(number).alias("added_in"))
+    if old is not None:
+        known = F.col("added_in") if "added_in" in old.columns else F.lit(0).alias("added_in")
+        new = new.unionByName(old.select(*ingest.MASTER_COLUMNS, known))
+    master.commit(ingest.dedupe_first(new, also=(F.min("added_in").alias("added_in"),)), number, partition_by=["tenant"])
+    stored = master.read()
+
+    figures = upload_files.select("upload_id", "tenant").join(ingest.upload_figures(lines), "upload_id", "left")
+    if stored is not None:
+        added = stored.filter(F.col("added_in") == number).groupBy("upload_id").agg(F.count(F.lit(1)).alias("added"))
+        figures = figures.join(added, "upload_id", "left")
+    else:
+        figures = figures.withColumn("added", F.lit(0).cast("bigint"))
+    figures = figures.fillna(0, ["lines", "invalid_lines", "added", "customers"]).withColumn("accepted", F.col("invalid_lines") == 0)
+    table = _table(spark, out, "upload_figures")
+    before = table.read()
+    if before is not None:  # rows added by earlier imports count on
+        figures = (figures.join(before.select("upload_id", F.col("added").alias("_before")), "upload_id", "left")
+                   .withColumn("added", F.col("added") + F.coalesce("_before", F.lit(0))))
+    table.commit(figures.select("upload_id", "tenant", "accepted", "lines", "invalid_lines", "added", "customers",
+                                "first_order", "last_order"), _next(table))
+    scratch.drop("cells")
+    return table.read()
+
+
 def run_audit(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write every faulty line with its fault names to the quarantine table, and return it."""
     table = _table(spark, out, "quarantine")
