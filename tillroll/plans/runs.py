@@ -135,7 +135,10 @@ def run_build_campaign(spark: SparkSession, base: str, out: str, campaign_ids=No
     """Build message lists, check that no short code serves two links, store the lists
     and the code -> link dictionary, and mark the campaigns as built."""
     msgs = campaign_jobs.build_campaign(spark, base, campaign_ids)
-    if campaign.short_code_collisions(msgs).limit(1).count():
+    links = _table(spark, out, "short_links")
+    known, new_links = links.read(), campaign.short_code_dictionary(msgs)
+    dictionary = new_links if known is None else known.unionByName(new_links).distinct()
+    if not campaign.short_code_collisions(dictionary).isEmpty():
         raise ShortCodeCollision("a short code maps to two links; lengthen the code")
     messages = _table(spark, out, "messages")
     old = messages.read()
@@ -144,10 +147,7 @@ def run_build_campaign(spark: SparkSession, base: str, out: str, campaign_ids=No
         messages.commit(rest.select(*msgs.columns).unionByName(msgs), _next(messages), partition_by=["campaign_id"])
     else:
         messages.commit(msgs, _next(messages), partition_by=["campaign_id"])
-    links = _table(spark, out, "short_links")
-    old = links.read()
-    new_links = campaign.short_code_dictionary(msgs)
-    links.commit(new_links if old is None else old.unionByName(new_links).distinct(), _next(links))
+    links.commit(dictionary, _next(links))
     lists_ = Tables(spark, base).message_lists
     built = msgs.select("campaign_id").distinct().select(
         "campaign_id", F.lit("built").alias("build_status"), F.lit(None).cast("string").alias("send_status"),
@@ -190,8 +190,11 @@ def run_measure(spark: SparkSession, base: str, out: str, today: str) -> DataFra
     """Scheduled roll-up: labels written back per list, labels merged into the ledger,
     and the send results updated (old KPIs kept when all new ones are zero)."""
     t = Tables(spark, base)
-    labels = outcomes.label_recipients(t.message_rows, t.message_lists, t.traffic_rows)
-    lab = _table(spark, out, "labels")
+    lab, rows = _table(spark, out, "labels"), t.message_rows
+    if (stored := lab.read()) is not None:  # the labels that the last run left
+        rows = (rows.join(stored.select("campaign_id", "line_no", "label").dropDuplicates(["campaign_id", "line_no"]), ["campaign_id", "line_no"], "left")
+                .withColumn("user_label", F.coalesce("label", "user_label")).drop("label"))
+    labels = outcomes.label_recipients(rows, t.message_lists, t.traffic_rows)
     lab.commit(labels, _next(lab), partition_by=["campaign_id"])
     led = _table(spark, out, "ledger")
     current = led.read()
