@@ -24,7 +24,7 @@ def test_newly_cut_segments_become_lists(spark, data_root, tmp_path):
     base, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "out")
     cut = runs.run_build_segment(spark, base, out, -5, "all", days=0, n=0, lo=-1e9, hi=1e9)
     state = Campaigns(spark, base, out)
-    one = state.sent.join(cut.select("tenant").distinct(), "tenant").orderBy("campaign_id").first()
-    state.sent = state.sent.filter(F.col("campaign_id") == one.campaign_id).withColumn("segment_id", F.lit(-5))
-    expected = {r.phone for r in cut.filter(F.col("tenant") == one.tenant).collect()}
+    tenant = cut.first().tenant
+    state.sent = state.sent.orderBy("campaign_id").limit(1).withColumn("segment_id", F.lit(-5)).withColumn("tenant", F.lit(tenant))
+    expected = {r.phone for r in cut.filter(F.col("tenant") == tenant).collect()}
     assert {r.phone for r in state.build().collect()} == expected != set()
