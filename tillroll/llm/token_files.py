@@ -27,10 +27,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bound_batches, record_batch, steps
+from tillroll.llm.batches import map_rows, record_batch, steps
 from tillroll.llm.vocabulary import WordCache, byte_letters
 
 _PART = pa.schema([("first_key", pa.int64()), ("name", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())])
+_ENCODED = pa.schema([("part", pa.int32()), ("key", pa.int64()), ("ids", pa.binary())])
 _DOCUMENT = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()),
                        ("ids_crc32", pa.int64())])
 
@@ -79,29 +80,41 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     """Write the ids of every text to a new folder under ``folder`` and return its path.
 
     ``folder`` must be one that the driver and all executors share. Documents lie in the
-    order of their keys; repeated keys lie next to each other, ordered by text. ``end_id``
+    order of their keys; repeated keys lie next to each other, ordered by their ids. ``end_id``
     follows each document, so a null or empty text gives that one id. Rows without a key
     come first, with key -2^63. An empty table gives no parts.
+
+    Texts become ids where they are read, and only ids are shuffled. Which keys go to which part follows from
+    the quantiles of the key column, so there are as many parts as the session has shuffle partitions.
     """
     with open(vocabulary, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
-    bound_batches(docs.sparkSession)
     target = f"{folder.rstrip('/')}/token-files-{uuid.uuid4().hex}"
     store, path = fs.FileSystem.from_uri(target)
     store.create_dir(path, recursive=True)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from tokenizers import Tokenizer
+
+    dtype = width(Tokenizer.from_str(content.value).get_vocab_size())
+    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-2**63)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = [i / n_parts for i in range(1, n_parts)] or [1.0]
+    bounds = np.array(rows.agg(F.percentile_approx("key", cuts)).first()[0] or [], np.int64)
+
+    def make():
         coder = LibraryIds(content.value)
-        end = np.array([end_id], coder.dtype).tobytes()
+        end = np.array([end_id], dtype).tobytes()
+        return lambda keys, texts: (np.searchsorted(bounds, np.array(keys, np.int64)), keys, [coder.encode(t) + end for t in texts])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to, at = fs.FileSystem.from_uri(target)
         name, first, n_docs, n_ids = uuid.uuid4().hex, None, 0, 0
         ids_file = docs_file = None
-        for keys, texts in steps(batches):
+        for _, keys, ids in steps(batches):
             if ids_file is None:
                 first = keys[0]
                 ids_file, docs_file = to.open_output_stream(f"{at}/{name}.ids"), to.open_output_stream(f"{at}/{name}.docs")
-            ids = [coder.encode(t) + end for t in texts]
-            ends = n_ids + np.cumsum([len(i) for i in ids], dtype=np.int64) // np.dtype(coder.dtype).itemsize
+            ends = n_ids + np.cumsum([len(i) for i in ids], dtype=np.int64) // np.dtype(dtype).itemsize
             ids_file.write(b"".join(ids))
             docs_file.write(np.column_stack([np.array(keys, np.int64), ends]).astype("<i8").tobytes())
             n_docs, n_ids = n_docs + len(keys), int(ends[-1])
@@ -110,15 +123,12 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
             docs_file.close()
             yield record_batch([[first], [name], [n_docs], [n_ids]], _PART)
 
-    ordered = (docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-2**63)).alias("key"),
-                           F.coalesce(F.col(text), F.lit("")).alias("text"))
-               .repartitionByRange("key").sortWithinPartitions("key", "text"))
+    ordered = (map_rows(rows, ["key", "text"], _ENCODED, make).repartitionById(n_parts, "part")
+               .sortWithinPartitions("key", "ids"))
     # One row per task comes back.
     parts = sorted(ordered.mapInArrow(write, "first_key long, name string, n_docs long, n_ids long").collect())
     before = accumulate((p.n_ids for p in parts), initial=0)
-    from tokenizers import Tokenizer
-
-    listing = {"dtype": width(Tokenizer.from_str(content.value).get_vocab_size()),
+    listing = {"dtype": dtype,
                "parts": [p.asDict() | {"start": start} for p, start in zip(parts, before)]}
     with store.open_output_stream(f"{path}/parts.json") as out:
         out.write(json.dumps(listing).encode())
