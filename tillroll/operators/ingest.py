@@ -88,6 +88,16 @@ def build_master(lines: DataFrame) -> DataFrame:
     return dedupe_first(accepted_lines(lines))
 
 
+def compare_masters(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per tenant the rows before, removed, added and after; rows are the same if their MASTER_KEY is, nulls equal."""
+    sides = before.select(*MASTER_KEY, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionAll(
+        after.select(*MASTER_KEY, F.lit(0), F.lit(1)))
+    old, new = F.col("_old") == 1, F.col("_new") == 1
+    return (sides.groupBy(*MASTER_KEY).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new")).groupBy("tenant")
+            .agg(F.count_if(old).alias("rows_before"), F.count_if(old & ~new).alias("removed"),
+                 F.count_if(new & ~old).alias("added"), F.count_if(new).alias("rows_after")))
+
+
 def merge_into_master(master: DataFrame, new_lines: DataFrame) -> DataFrame:
     """Master after adding more canonical lines (already validated).
 

@@ -32,6 +32,15 @@ def mapping_by_upload(column_maps: DataFrame) -> DataFrame:
         *[F.max_by("source_column", F.when(F.col("role") == r, F.col("map_no"))).alias(f"{r}_col") for r in ROLES])
 
 
+def input_state(column_maps: DataFrame, upload_files: DataFrame) -> DataFrame:
+    """Per tenant a text that changes whenever an upload is added, removed or mapped anew."""
+    mapped = upload_files.select("tenant", "upload_id").join(mapping_by_upload(column_maps), "upload_id", "left")
+    # Null columns are skipped by the hash, so each gets a text.
+    each = F.xxhash64("upload_id", *[F.coalesce(f"{r}_col", F.lit("\x00")) for r in ROLES])
+    return mapped.groupBy("tenant").agg(
+        F.concat_ws("/", F.count(F.lit(1)), F.sum(each.cast("decimal(38,0)"))).alias("state"))
+
+
 def mapping_dictionary(column_maps: DataFrame) -> DataFrame:
     """Current mapping of each (tenant, upload) as a role -> column map, plus whether the
     upload is the tenant's first (smallest upload_id), used when no file is named."""

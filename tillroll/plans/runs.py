@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import audit, campaign, catalog, ingest, ledger, lists, mapping, outcomes
 from tillroll.plans import campaign_jobs, customer_jobs, ingest_jobs, outcome_jobs, prediction_jobs, segment_jobs
-from tillroll.sources.outputs import StoredLists, VersionedTable, export_csv
+from tillroll.sources.outputs import PartitionedTable, StoredLists, VersionedTable, export_csv
 from tillroll.sources.scratch import Scratch
 from tillroll.sources.tables import Tables
 
@@ -106,6 +106,39 @@ def run_import_files(spark: SparkSession, files: Iterable[DataFrame], column_map
     return table.read()
 
 
+def run_update_masters(spark: SparkSession, order_uploads: DataFrame, column_maps: DataFrame, upload_files: DataFrame,
+                       out: str, deleted: DataFrame | None = None) -> DataFrame:
+    """Bring the stored masters up to date and return, per tenant, the rows before, removed, added and after.
+
+    Only tenants with uploads that were added, mapped anew or deleted since the last update are computed and
+    written; the stored data of all others is not touched. Uploads in ``deleted`` (upload_id) stay out of all later updates.
+    """
+    gone = _table(spark, out, "deleted_uploads")
+    if deleted is not None:
+        old = gone.read()
+        ids = deleted.select(F.col("upload_id").cast("bigint").alias("upload_id"))
+        gone.commit((ids if old is None else ids.union(old)).distinct(), _next(gone))
+    known = gone.read()
+    files = upload_files if known is None else upload_files.join(known, "upload_id", "left_anti")
+
+    states, masters = _table(spark, out, "master_inputs"), PartitionedTable(spark, f"{out.rstrip('/')}/masters")
+    state, last = mapping.input_state(column_maps, files), states.read()
+    if last is None:
+        last = state.limit(0)
+    differs = ~F.col("state").eqNullSafe(F.col("_last"))
+    changed = [r.tenant for r in state.join(last.withColumnRenamed("state", "_last"), "tenant", "full").filter(differs).collect()]
+    before = masters.read()
+    if changed:
+        lines = mapping.canonical_lines(order_uploads, column_maps, files.filter(F.col("tenant").isin(changed)))
+        masters.replace(ingest.build_master(lines), "tenant", changed)
+        states.commit(state, _next(states))
+    none = ingest.build_master(mapping.canonical_lines(order_uploads, column_maps, files)).limit(0)
+    after = masters.read()
+    rows = ingest.compare_masters(none if before is None else before, none if after is None else after)
+    counts = ["rows_before", "removed", "added", "rows_after"]
+    return upload_files.select("tenant").distinct().join(rows, "tenant", "left").fillna(0, counts).select("tenant", *counts)
+
+
 def run_audit(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write every faulty line with its fault names to the quarantine table, and return it."""
     table = _table(spark, out, "quarantine")

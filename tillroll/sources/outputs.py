@@ -11,10 +11,11 @@ no-op, which makes streaming micro-batches and restarted jobs idempotent.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, root: str):
@@ -77,6 +78,38 @@ class VersionedTable:
         return True
 
 
+class PartitionedTable:
+    """A Parquet table whose partitions are replaced one by one.
+
+    A small versioned table lists the folder of each partition. Replacing some writes only their rows, and
+    the new list makes them visible at once; all other partitions stay where they are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._folders = VersionedTable(spark, f"{self.root}/partitions")
+
+    def folders(self) -> dict[str, str]:
+        listed = self._folders.read()
+        return {} if listed is None else {r.value: r.folder for r in listed.collect()}
+
+    def read(self) -> DataFrame | None:
+        """All rows, or None if there are none."""
+        folders = self.folders()
+        return self.spark.read.parquet(*folders.values()) if folders else None
+
+    def replace(self, df: DataFrame, column: str, values: list[str]) -> None:
+        """Let ``df`` be all rows of the partitions ``values`` of ``column``; those without rows go."""
+        data = f"{self.root}/data-{uuid.uuid4().hex}"
+        df.withColumn("_partition", F.col(column)).write.partitionBy("_partition").parquet(data)
+        fs, path, _ = _fs(self.spark, data)
+        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+        new = {unquote(n.split("=", 1)[1]): f"{data}/{n}" for n in names}
+        kept = {v: f for v, f in self.folders().items() if v not in values} | new
+        self._folders.commit(self.spark.createDataFrame(list(kept.items()), "value string, folder string"),
+                             (self._folders.latest_version() or 0) + 1)
+
+
 class StoredLists:
     """Lists of one kind, each under its own id: storing one leaves the others as they are.
 
