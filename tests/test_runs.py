@@ -94,6 +94,13 @@ def test_deleted_lists_stay_deleted(spark, base, tmp_path):
     assert {r.upload_id for r in left["upload_files"].collect()} == set(ids[2:])
 
 
+def test_deleted_uploads_leave_the_master(spark, base, tmp_path):
+    out = str(tmp_path / "out")
+    gone = runs.run_ingest(spark, base, out).first().upload_id
+    runs.run_delete(spark, base, out, spark.createDataFrame([(gone,)], "upload_id bigint"), spark.createDataFrame([], "segment_id bigint"))
+    assert runs.run_ingest(spark, base, out).filter(F.col("upload_id") == gone).isEmpty()
+
+
 def test_sent_lists_of_two_campaigns(spark, base, tmp_path):
     out = str(tmp_path / "out")
     ids = sorted(r.campaign_id for r in spark.read.parquet(os.path.join(base, "message_rows.parquet"))

@@ -11,6 +11,12 @@ def remove_blanks(c: Column) -> Column:
     return F.regexp_replace(c, r"\s+", "")
 
 
+def encode_tag(c: Column) -> Column:
+    """A campaign tag without spaces, percent-encoded but for letters, digits and ``_ . - /``."""
+    encoded = F.url_encode(F.replace(c, F.lit(" "), F.lit("")))
+    return F.replace(F.replace(encoded, F.lit("*"), F.lit("%2A")), F.lit("%2F"), F.lit("/"))
+
+
 def percent_encode(c: Column) -> Column:
     """UTF-8 percent-encoding that leaves only the RFC 3986 unreserved characters
     (letters, digits, '-', '.', '_', '~') as they are."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.phones import with_leading_zero
-from tillroll.functions.text import percent_encode, remove_blanks
+from tillroll.functions.text import encode_tag, percent_encode, remove_blanks
 from tillroll.operators.indexing import ordered_index
 
 # Prefix of the utm_source value that marks traffic of our campaigns.
@@ -46,6 +46,18 @@ def tracking_link(base_url: Column, campaign_id: Column, campaign_name: Column,
                     F.lit("&utm_medium="), med_part, F.date_format(day, "yyMMdd"), F.lit("-"), phone)
 
 
+def tagged_link(base_url: str, campaign_id: Column, day: str, phone: Column, name: str | None = None,
+                term: str | None = None, content: str | None = None, medium: str | None = None) -> Column:
+    """Tracking URL with all campaign tags; a tag that is null or empty is left out."""
+    parts = [F.lit(base_url + ("&" if "?" in base_url else "?") + "utm_source=" + SOURCE_PREFIX), campaign_id]
+    for tag, value in (("campaign", name), ("term", term), ("content", content)):
+        if value:
+            parts += [F.lit(f"&utm_{tag}="), encode_tag(F.lit(value))]
+    parts += [F.lit("&utm_medium="), *([encode_tag(F.lit(medium)), F.lit("-")] if medium else []),
+              F.date_format(F.lit(day).cast("date"), "yyMMdd"), F.lit("-"), phone]
+    return F.concat(*parts)
+
+
 def short_code(link: Column) -> Column:
     """Code of a link: equal links share it; a collision check guards distinct links."""
     return F.substring(F.sha2(link, 256), 1, SHORT_CODE_CHARS)

@@ -112,3 +112,9 @@ def text_length_check(lists: DataFrame, limit: int = 43) -> DataFrame:
     """Body text length in code points and whether it leaves room for the link."""
     chars = F.length("body_text")
     return lists.select("campaign_id", chars.cast("int").alias("chars"), (chars <= limit).alias("allowed"))
+
+
+def preview_rows(placed: DataFrame, ends: int = 50) -> DataFrame:
+    """Rows of lists with ``position`` and list size ``rows``: all of short lists, else the first and last ``ends``."""
+    at, size = F.col("position"), F.col("rows")
+    return placed.filter((size <= 2 * ends) | (at < ends) | (at >= size - ends))

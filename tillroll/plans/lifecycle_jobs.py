@@ -15,18 +15,25 @@ from pyspark.sql import functions as F
 from tillroll.operators import campaign, ledger, outcomes
 from tillroll.plans.campaign_jobs import BUILD_CAMPAIGN_SQL, SEND_CAMPAIGN_SQL, SHORT_BASE
 from tillroll.plans.outcome_jobs import MEASURE_CAMPAIGNS_SQL
-from tillroll.plans.runs import ShortCodeCollision
 from tillroll.session import checkpoint_dir
 from tillroll.sources.outputs import StoredLists, VersionedTable
 from tillroll.sources.tables import Tables
 
 
+class ShortCodeCollision(RuntimeError):
+    """Two different links received the same short code."""
+
+
 class Campaigns:
     """The stored state of all campaigns of one input folder."""
 
     def __init__(self, spark: SparkSession, base: str, out: str):
         self.spark, self.tables, self.out = spark, Tables(spark, base), out.rstrip("/")
-        self.sent = outcomes.sent(self.tables.message_lists)
+        self.catalog = self.tables.message_lists
+        own = self.read("catalog")
+        if own is not None:  # campaigns that were built here
+            self.catalog = self.catalog.unionByName(own, allowMissingColumns=True)
+        self.sent = outcomes.sent(self.catalog)
 
     def _table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.out}/{name}")
@@ -49,6 +56,23 @@ class Campaigns:
             own = F.concat_ws("|", F.col("segment_id").cast("string"), "tenant").alias("segment_id")
             rows = cut.select(own, F.col("position").cast("int").alias("line_no"), "buyer_name", "phone")
             messages = messages.unionByName(campaign.build_messages(rows, self.sent.withColumn("segment_id", own), short_base))
+        return self._keep(messages)
+
+    def add(self, messages: DataFrame, entries: DataFrame) -> DataFrame:
+        """Store lists built elsewhere with their catalog ``entries``; lists that are there already stay as they are."""
+        old = self.read("catalog")
+        self._store("catalog", entries if old is None else old.unionByName(entries.join(old, "campaign_id", "left_anti").select(old.columns)))
+        return self._keep(messages)
+
+    def mark_sent(self, campaign_id: str, at: str) -> None:
+        """Note in the catalog that a list built here goes out at ``at``."""
+        own = self.read("catalog")
+        this = F.col("campaign_id") == campaign_id
+        self._store("catalog", own.withColumn("send_status", F.when(this, "sent").otherwise(F.col("send_status")))
+                    .withColumn("sent_at", F.when(this, F.lit(at).cast("timestamp_ntz")).otherwise(F.col("sent_at"))))
+        self.__init__(self.spark, self.tables.base, self.out)
+
+    def _keep(self, messages: DataFrame) -> DataFrame:
         none = F.lit(None).cast("string")
         messages = messages.select("*", none.alias("msgid"), none.alias("user_label"))
         links, old = campaign.short_code_dictionary(messages), self.read("lists")
@@ -67,24 +91,25 @@ class Campaigns:
     def send(self, today: str) -> DataFrame:
         """Write the gateway's message ids into lists without any, and seed the contact ledger with their recipients."""
         lists = self.read("lists")
-        new = lists.filter("msgid is null")
+        new = lists.filter("msgid is null").join(self.sent.select("campaign_id"), "campaign_id", "left_semi")
         self._store("contacts", ledger.seed_ledger(
             self._contacts(), new.join(self.sent.select("campaign_id", "tenant"), "campaign_id"), today))
         with_ids = campaign.attach_msgids(new, campaign.parse_replies(self.tables.send_replies))
         return self._store("lists", with_ids.withColumn("msgid", F.col("new_msgid")).select(lists.columns)
-                           .unionByName(lists.filter("msgid is not null")))
+                           .unionByName(lists.join(new.select("campaign_id").distinct(), "campaign_id", "left_anti").select(lists.columns)))
 
     def measure(self, today: str) -> DataFrame:
         """Write the labels into the lists and the contact ledger, and store one result row per campaign."""
         lists = self.read("lists")
-        labels = outcomes.label_recipients(lists, self.tables.message_lists, self.tables.traffic_rows)
+        labels = outcomes.label_recipients(lists, self.catalog, self.tables.traffic_rows)
         lists = self._store("lists", lists.drop("user_label").join(
-            labels.select("campaign_id", "phone", F.col("label").alias("user_label")), ["campaign_id", "phone"]).select(lists.columns))
+            labels.select("campaign_id", "phone", F.col("label").alias("user_label")), ["campaign_id", "phone"]).select(lists.columns)
+                            .unionByName(lists.join(self.sent.select("campaign_id"), "campaign_id", "left_anti").select(lists.columns)))
         labels = lists.withColumn("label", F.col("user_label"))
         self._store("contacts", ledger.merge_labels(
             self._contacts(), labels.join(self.sent.select("campaign_id", "tenant", "sent_at"), "campaign_id"), today))
-        delivery = outcomes.delivery_rollup(lists, self.tables.message_lists, self.tables.gateway_polls)
-        kpis = outcomes.campaign_kpis(labels, self.tables.message_lists)
+        delivery = outcomes.delivery_rollup(lists, self.catalog, self.tables.gateway_polls)
+        kpis = outcomes.campaign_kpis(labels, self.catalog)
         new = self.sent.select("campaign_id", "tenant").join(delivery, "campaign_id").join(kpis, "campaign_id").select(
             "campaign_id", "tenant", "size", "finished", "reserved", "timed_out", "error", F.col("clicked").alias("clicks"),
             "transactions", "revenue")

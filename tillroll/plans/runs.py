@@ -20,16 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import audit, campaign, catalog, ingest, ledger, lists, mapping, outcomes
-from tillroll.plans import campaign_jobs, customer_jobs, ingest_jobs, outcome_jobs, prediction_jobs, segment_jobs
+from tillroll.operators.indexing import ordered_index
+from tillroll.plans import campaign_jobs, customer_jobs, ingest_jobs, outcome_jobs, prediction_jobs, saved_list_jobs, segment_jobs
+from tillroll.plans.lifecycle_jobs import Campaigns, ShortCodeCollision
 from tillroll.sources.outputs import PartitionedTable, StoredLists, VersionedTable, export_csv
 from tillroll.sources.scratch import Scratch
 from tillroll.sources.tables import Tables
 
 
-class ShortCodeCollision(RuntimeError):
-    """Two different links received the same short code."""
-
-
 def _table(spark: SparkSession, out: str, name: str) -> VersionedTable:
     return VersionedTable(spark, f"{out.rstrip('/')}/{name}")
 
@@ -52,12 +50,16 @@ def run_ingest(spark: SparkSession, base: str, out: str) -> DataFrame:
 
     Merging uses the first-wins rule over old master and new lines together, so a
     re-run, or a run after a stop, leaves the master exactly as one clean run would."""
-    lines = ingest_jobs.lines_of(spark, base)
+    lines, deleted = ingest_jobs.lines_of(spark, base), _deleted(spark, out, "deleted_uploads")
+    if deleted is not None:
+        lines = lines.join(deleted, "upload_id", "left_anti")
     rejected = _table(spark, out, "rejected_uploads")
     rejected.commit(ingest.invalid_phone_values(lines), _next(rejected))
     master = _table(spark, out, "master")
     accepted = ingest.accepted_lines(lines)
     old = master.read()
+    if old is not None and deleted is not None:  # lines that other uploads hold too come back from those
+        old = old.join(deleted, "upload_id", "left_anti")
     merged = ingest.dedupe_first(accepted.select(*ingest.MASTER_COLUMNS)) if old is None \
         else ingest.merge_into_master(old.select(*ingest.MASTER_COLUMNS), accepted)
     master.commit(merged, _next(master), partition_by=["tenant"])
@@ -113,12 +115,8 @@ def run_update_masters(spark: SparkSession, order_uploads: DataFrame, column_map
     Only tenants with uploads that were added, mapped anew or deleted since the last update are computed and
     written; the stored data of all others is not touched. Uploads in ``deleted`` (upload_id) stay out of all later updates.
     """
-    gone = _table(spark, out, "deleted_uploads")
-    if deleted is not None:
-        old = gone.read()
-        ids = deleted.select(F.col("upload_id").cast("bigint").alias("upload_id"))
-        gone.commit((ids if old is None else ids.union(old)).distinct(), _next(gone))
-    known = gone.read()
+    ids = None if deleted is None else deleted.select(F.col("upload_id").cast("bigint").alias("upload_id"))
+    known = _deleted(spark, out, "deleted_uploads", ids)
     files = upload_files if known is None else upload_files.join(known, "upload_id", "left_anti")
 
     states, masters = _table(spark, out, "master_inputs"), PartitionedTable(spark, f"{out.rstrip('/')}/masters")
@@ -139,6 +137,31 @@ def run_update_masters(spark: SparkSession, order_uploads: DataFrame, column_map
     return upload_files.select("tenant").distinct().join(rows, "tenant", "left").fillna(0, counts).select("tenant", *counts)
 
 
+def run_prediction_campaign(spark: SparkSession, base: str, out: str, day: str, offer: dict | None = None) -> DataFrame:
+    """Store a message list for the prospects of each tenant, so that it is sent and measured like any other.
+
+    The campaigns enter the stored campaign catalog with their size, ready to be sent.
+    """
+    built = saved_list_jobs.build_prediction_campaign(spark, base, day, offer=offer)
+    messages = Scratch(spark).store("messages", built)
+    entries = messages.groupBy("campaign_id", "tenant").agg(F.count(F.lit(1)).alias("size")).select(
+        "campaign_id", "tenant", F.lit(day).cast("timestamp_ntz").alias("created_at"), F.lit("built").alias("build_status"),
+        F.lit("not_sent").alias("send_status"), F.lit(None).cast("timestamp_ntz").alias("sent_at"), "size")
+    state = Campaigns(spark, base, out)
+    rows = ordered_index(messages, ["phone"], group=["campaign_id"]).select(
+        "campaign_id", F.col("position").cast("int").alias("line_no"), F.lit(None).cast("string").alias("buyer_name"),
+        "phone", "link", "short_code", "message")
+    return state.add(rows, entries)
+
+
+def run_export_saved_lists(spark: SparkSession, base: str, path: str) -> None:
+    """Write the contacts of each saved list as CSV with header to ``path``/contacts, and its preview to ``path``/preview."""
+    placed = Scratch(spark).store("lists", saved_list_jobs.placed_lists(spark, base))
+    for name, rows in (("contacts", saved_list_jobs.contacts_of(placed)), ("preview", lists.preview_rows(placed))):
+        (rows.repartition("kind", "list_id").sortWithinPartitions("kind", "list_id", "position").write
+         .option("header", True).partitionBy("kind", "list_id").csv(f"{path.rstrip('/')}/{name}"))
+
+
 def run_audit(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write every faulty line with its fault names to the quarantine table, and return it."""
     table = _table(spark, out, "quarantine")
@@ -278,14 +301,26 @@ def run_dispatch_subset(spark: SparkSession, base: str, out: str, campaign_id: s
     return _lists(spark, out, "subsets").store(new_list_id, subset)
 
 
+def _deleted(spark: SparkSession, out: str, name: str, more: DataFrame | None = None) -> DataFrame | None:
+    """The ids of table ``name`` that were deleted so far, with ``more`` added to them."""
+    table = _table(spark, out, name)
+    if more is not None:
+        old = table.read()
+        table.commit((more if old is None else more.union(old)).distinct(), _next(table))
+    return table.read()
+
+
 def run_delete(spark: SparkSession, base: str, out: str, upload_ids: DataFrame, segment_ids: DataFrame) -> dict:
-    """Rewrite the catalog and content tables without the deleted lists.
+    """Delete lists for good and store what remains of the catalog and content tables.
 
-    Lists deleted by earlier runs stay deleted: the stored tables, if any, are the state used."""
+    The deleted ids are kept, so lists stay deleted in later runs and in the order master, while
+    those that arrived since are there.
+    """
+    uploads = _deleted(spark, out, "deleted_uploads", upload_ids.select(F.col("upload_id").cast("bigint").alias("upload_id")))
+    segments = _deleted(spark, out, "deleted_segments", segment_ids.select(F.col("segment_id").cast("bigint").alias("segment_id")))
     t = Tables(spark, base)
-    tables = {n: stored if (stored := _table(spark, out, n).read()) is not None else getattr(t, n) for n in ("upload_files", "column_maps", "order_uploads", "segment_files",
-                                         "segment_rows")}
-    rest = catalog.delete_cascade(tables, upload_ids, segment_ids)
+    tables = {n: getattr(t, n) for n in ("upload_files", "column_maps", "order_uploads", "segment_files", "segment_rows")}
+    rest = catalog.delete_cascade(tables, uploads if uploads is not None else upload_ids, segments if segments is not None else segment_ids)
     for name, df in rest.items():
         table = _table(spark, out, name)
         table.commit(df, _next(table))
