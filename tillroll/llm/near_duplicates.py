@@ -8,8 +8,9 @@
    most others, so a bucket of n documents gives n - 1 pairs. Candidates are compared by their
    whole sets.
 4. In buckets that still hold several components, documents meet further hubs.
-5. Documents of buckets that are not one component even then go through an exact join on their
-   rarest shingles. No link within a bucket is lost, and no bucket is compared pair by pair.
+5. In buckets that are not one component even then, documents meet through the rarest of their
+   edits, the shingles in which they differ from what most of the group has. No link within a
+   bucket is lost, and no bucket is compared pair by pair.
 
 With 42 bands of 6 bins, two documents of likeness 0.8 miss all common buckets with a
 chance below one in 100,000.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_rows
 from tillroll.llm.components import components
-from tillroll.session import checkpoint_dir
+from tillroll.sources.scratch import Scratch
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -144,39 +145,61 @@ def _star_pairs(peers: DataFrame, hubs: int, percent: int) -> DataFrame:
             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
 
 
-def _rare_pairs(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of ``rest`` (id, component) that can be alike and are of different components.
+def _pairs_by_edits(peers: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs that tie together all documents of a bucket that are alike and of different components.
 
-    With every set in one common order, two sets that share ``percent`` of their union share
-    one of the first ``size - ceil(percent * size) + 1`` shingles. Rare shingles come first, so documents
-    that only have a common passage in common do not meet.
+    Documents that meet the same hub form a group, and the shingles that more than half of them have
+    are its typical text. A document's edits are the shingles in which it differs from that text. Two
+    documents with few enough edits are alike whatever those are; each such document is paired with
+    the one that has least. All others are alike only if they share edits, so they meet through
+    their rarest ones, and what a large group has in common brings nobody together.
     """
-    each = sets.join(rest.select("id"), "id", "left_semi").select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    # Shingles of one document alone come before all others; they only take up places.
-    ordered = each.join(shared, "shingle").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("known"))
-    places = F.floor(F.col("size") * (100 - percent) / F.lit(100)) + 1 - (F.col("size") - F.size("known"))
-    first = (ordered.filter(places > 0)
-             .select("id", "size", F.size("known").alias("after"), F.posexplode(F.slice("known", F.lit(1), places.cast("int"))).alias("before", "s"))
-             .select("id", "size", "before", (F.col("after") - F.col("before")).alias("after"), F.col("s.shingle").alias("shingle")).join(rest, "id"))
-    range_ = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    first = first.join(range_.select("shingle", "low"), "shingle").checkpoint()
-    # Every pair has a side outside the lowest component, which is mostly the large one.
-    other = first.filter("component != low").select("shingle", *(F.col(c).alias(f"_{c}") for c in ("id", "size", "before", "after", "component")))
-    # They share at most what both have before and from this shingle on.
-    common = F.least("before", "_before") + F.least("after", "_after")
-    met = first.join(other, "shingle").filter(
-        (F.col("component") != F.col("_component")) & ((F.col("component") == F.col("low")) | (F.col("id") < F.col("_id")))
-        & (100 * common >= percent * (F.col("size") + F.col("_size") - common)))
-    return met.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct()
-
-
-def _undecided(peers: DataFrame, joined: DataFrame) -> DataFrame:
+    hub = peers.groupBy("bucket").agg(F.max_by("id", F.struct("meets", -F.col("id"))).alias("hub"))
+    members = peers.join(hub, "bucket").select("hub", "id", "component").distinct()
+    mixed = members.groupBy("hub").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"),
+                                       F.max("component").alias("high")).filter("low < high")
+    members = scratch.store("members", members.join(mixed.select("hub", "members"), "hub").join(sets, "id"))
+    typical = (members.select("hub", "members", F.explode("shingles").alias("shingle")).groupBy("hub", "shingle")
+               .agg(F.count(F.lit(1)).alias("n"), F.first("members").alias("members")).filter("2 * n > members")
+               .groupBy("hub").agg(F.collect_list("shingle").alias("typical")))
+    # A pair is alike if the sum of its needs is at most 2 * (100 + percent) * (number of edits in common).
+    need = (100 + percent) * F.size("edits") - (100 - percent) * F.size("shingles")
+    texts = scratch.store("edits", members.join(typical, "hub", "left")
+                          .withColumn("typical", F.coalesce("typical", F.array().cast("array<bigint>")))
+                          .withColumn("edits", F.concat(F.array_except("shingles", "typical"), F.array_except("typical", "shingles")))
+                          .select("hub", "id", "component", "edits", need.cast("long").alias("need")))
+    scratch.drop("members")
+    least = texts.groupBy("hub").agg(F.min(F.struct("need", "id", "component")).alias("least"))
+    plain = texts.drop("edits").join(least, "hub").filter("need + least.need <= 0 and component != least.component").select(
+        F.least("id", "least.id").alias("a"), F.greatest("id", "least.id").alias("b"))
+
+    each = texts.select("hub", "id", "component", "need", F.size("edits").alias("size"), F.explode("edits").alias("edit"))
+    shared = each.groupBy("hub", "edit").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    # Edits of one document alone come before all others; they only take up places.
+    known = (each.join(shared.filter("n > 1"), ["hub", "edit"]).groupBy("hub", "id", "component", "need", "size")
+             .agg(F.array_sort(F.collect_list(F.struct("n", "edit", (F.col("low") < F.col("high")).alias("mixed")))).alias("known")))
+    common = F.greatest(F.lit(1), F.ceil((F.col("need") + F.col("least.need")) / F.lit(2 * (100 + percent))))
+    first = scratch.store("first", known.join(least, "hub").withColumn("places", F.size("known") - common + 1).filter("places > 0")
+                          .select("hub", "id", "component", "need", F.col("least.component").alias("main"), F.size("known").alias("after"),
+                                  F.posexplode(F.slice("known", F.lit(1), F.col("places").cast("int"))).alias("before", "s"))
+                          .filter("s.mixed").select("hub", "id", "component", "need", "main", "before",
+                                                    (F.col("after") - F.col("before")).alias("after"), F.col("s.edit").alias("edit")))
+    # Every pair has a side outside the component of the least edited document, which is mostly the large one.
+    other = first.filter("component != main").select("hub", "edit", *(F.col(c).alias(f"_{c}") for c in ("id", "component", "need", "before", "after")))
+    # They share at most what both have before and from this edit on.
+    most = F.least("before", "_before") + F.least("after", "_after")
+    met = first.join(other, ["hub", "edit"]).filter(
+        (F.col("component") != F.col("_component")) & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("_id")))
+        & (F.col("need") + F.col("_need") <= 2 * (100 + percent) * most))
+    return plain.unionAll(met.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"))).distinct()
+
+
+def _undecided(peers: DataFrame, joined: DataFrame, scratch: Scratch) -> DataFrame:
     """``peers`` with their components as in ``joined``, in buckets that hold more than one."""
     peers = (peers.drop("component").join(joined, "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
     mixed = peers.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    return peers.join(mixed.select("bucket"), "bucket", "left_semi").checkpoint()
+    return scratch.store("peers", peers.join(mixed.select("bucket"), "bucket", "left_semi"))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: int = 8, key: str = "doc_id",
@@ -189,31 +212,33 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hu
     count as one document. Rows without a key have no component and are kept. Other columns
     are not read.
     """
-    checkpoint_dir(docs.sparkSession)
-    sketches = _sketches(docs, words, key, text).checkpoint()
+    scratch = Scratch(docs.sparkSession)
+    sketches = scratch.store("sketches", _sketches(docs, words, key, text))
     classes = (sketches.filter("n_shingles > 0 and id is not null").groupBy("digest")
                .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")))
     # Classes of one document, nearly all of them, need no join.
-    classes = classes.filter("n > 1").select("digest", "first").checkpoint()
-    found = sketches.select("id", "n_shingles", "digest").join(classes, "digest", "left").select(
-        "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first", "id")).otherwise(F.col("id")).alias("first"))
+    classes = classes.filter("n > 1").select("digest", "first")
+    found = scratch.store("found", sketches.select("id", "n_shingles", "digest").join(classes, "digest", "left").select(
+        "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first", "id")).otherwise(F.col("id")).alias("first")))
 
     copies = found.filter("id != first").select("id").distinct()
     rows = (sketches.filter("n_shingles > 0 and id is not null").join(copies, "id", "left_anti")
             .select("id", "n_shingles", F.explode("buckets").alias("bucket")))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    peers = rows.join(shared, "bucket").checkpoint()
+    peers = scratch.store("peers", rows.join(shared, "bucket"))
+    scratch.drop("sketches")
     meets = peers.groupBy("id").agg(F.sum("n").alias("meets"))
-    peers = peers.drop("n").join(meets, "id").withColumn("component", F.col("id")).checkpoint()
-    sets = _shingle_sets(docs, meets.select("id"), words, key, text).checkpoint()
+    peers = scratch.store("peers", peers.drop("n").join(meets, "id").withColumn("component", F.col("id")))
+    sets = scratch.store("sets", _shingle_sets(docs, peers.select("id").distinct(), words, key, text))
 
-    joined = components(_linked(_star_pairs(peers, 1, percent), sets, percent).checkpoint())
-    peers = _undecided(peers, joined)
+    joined = components(_linked(_star_pairs(peers, 1, percent), sets, percent))
+    peers = _undecided(peers, joined, scratch)
     more = _linked(_star_pairs(peers, hubs, percent), sets, percent)
-    joined = components(more.unionAll(joined.select("id", "component")).checkpoint())
-    rest = _undecided(peers, joined).select("id", "component").distinct().checkpoint()
-    more = _linked(_rare_pairs(rest, sets, percent), sets, percent)
-    joined = components(more.unionAll(joined.select("id", "component")).checkpoint())
+    joined = components(more.unionAll(joined.select("id", "component")))
+    peers = _undecided(peers, joined, scratch)
+    more = _linked(_pairs_by_edits(peers, sets, percent, scratch), sets, percent)
+    joined = components(more.unionAll(joined.select("id", "component")))
+    scratch.drop("peers", "sets", "edits", "first")
 
     return (found.join(joined.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "first").alias("component_id"))
