@@ -85,6 +85,15 @@ def test_leaks(spark):
     assert string_tiling.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_short_and_unspaced_items(spark):
+    clause = "甲乙丙丁戊己庚辛壬癸子丑寅卯辰巳午未申酉戌亥"
+    docs = documents(spark, [f"前文{clause}後文", f"{clause[12:]}，又{clause[:12]}", clause[:12], "He said: Green seven, lamp!", "green lamp seven", *ODD])
+    benchmark = spark.createDataFrame([(1, clause), (2, "green seven lamp"), (3, "green  SEVEN lamp?"), (4, "?!"), (5, "")],
+                                      "item_id bigint, text string")
+    found = string_tiling.find_leaks(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0, 1), (2, 1, 1.0, 2), (4, 2, 1.0, 1), (4, 3, 1.0, 1)]
+
+
 @pytest.fixture(scope="module")
 def lexicon(spark):
     # Made-up insults; "grublike" is harmless.

@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import keep_texts, map_rows
 
+# Thai to Tibetan, Myanmar, Khmer, and Chinese and Japanese are written without spaces; each character counts as a word.
+_UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORD = re.compile(r"\w+")
+WORD_OR_SIGN = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 # Items are joined in blocks of about so many bytes of text, which every executor can hold.
 BLOCK_BYTES = 32 * 2**20
 _BASE, _PRIME = 1_000_003, 2**61 - 1
@@ -32,7 +35,8 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    return (WORD if text.isascii() else WORD_OR_SIGN).findall(text)
 
 
 def windows(words: list, used: list[bool], size: int):
@@ -101,7 +105,12 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], shortest: int, threshold: float):
         self.shortest, self.threshold = shortest, threshold
-        self.items = [(key, w) for key, text in items if len(w := words_of(text)) >= shortest]
+        each = [(key, words_of(text)) for key, text in items]
+        self.items = [(key, words) for key, words in each if len(words) >= shortest]
+        self.short: dict[int, dict[tuple, list]] = defaultdict(lambda: defaultdict(list))
+        for key, words in each:
+            if 0 < len(words) < shortest:
+                self.short[len(words)][tuple(words)].append(key)
         self.ids: dict[str, int] = {}
         seeds, places = [], []
         for n, (_, words) in enumerate(self.items):
@@ -133,9 +142,15 @@ class ItemIndex:
 
     def leaks(self, text: str) -> list[tuple[int, float, int]]:
         """``(item, covered share, tiles)`` of every item that the text covers far enough."""
-        if not self.items:
-            return []
         words = words_of(text)
+        return self.whole(words) + (self.tiled(words) if self.items else [])
+
+    def whole(self, words: list[str]) -> list[tuple[int, float, int]]:
+        """The items too short for tiles that occur as they are."""
+        return [(key, 1.0, 1) for size, items in self.short.items()
+                for run in sorted(items.keys() & set(zip(*(words[i:] for i in range(size))))) for key in items[run]]
+
+    def tiled(self, words: list[str]) -> list[tuple[int, float, int]]:
         rolled = self.runs(np.array(list(map(self.ids.get, words, repeat(-1))), np.int64))[1]
         rolled = np.unique(rolled[self.maybe[self.top(rolled)]])
         if not len(rolled):
@@ -177,9 +192,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, sh
 
     Columns: document key, item key, ``coverage`` (share of the item's words in tiles of at
     least ``shortest`` words; ``threshold`` or more) and ``n_tiles``. Words are compared
-    without case and punctuation. Null and empty texts contain nothing. Items of fewer words
-    than ``shortest`` are too common to prove a leak and match nothing. Equal items are all
-    reported; repeated documents give repeated rows. Other columns are not read.
+    without case and punctuation; in scripts without spaces each character is a word. An item of
+    fewer words than ``shortest`` is one tile and must occur as a whole, so leave items out of
+    ``benchmark`` that are everyday phrases. Null and empty texts contain nothing, and items without words match
+    nothing. Equal items are all reported; repeated documents give repeated rows. Other columns are not read.
 
     The items go to the executors in blocks of about ``block_bytes``; a larger benchmark
     takes more passes over the documents, not more memory.
