@@ -180,17 +180,16 @@ def _pairs_by_edits(peers: DataFrame, sets: DataFrame, percent: int, scratch: Sc
              .agg(F.array_sort(F.collect_list(F.struct("n", "edit", (F.col("low") < F.col("high")).alias("mixed")))).alias("known")))
     common = F.greatest(F.lit(1), F.ceil((F.col("need") + F.col("least.need")) / F.lit(2 * (100 + percent))))
     first = scratch.store("first", known.join(least, "hub").withColumn("places", F.size("known") - common + 1).filter("places > 0")
-                          .select("hub", "id", "component", "need", F.col("least.component").alias("main"), F.size("known").alias("after"),
+                          .select("hub", "id", "component", "need", F.col("least.component").alias("main"), F.size("known").alias("size"),
                                   F.posexplode(F.slice("known", F.lit(1), F.col("places").cast("int"))).alias("before", "s"))
-                          .filter("s.mixed").select("hub", "id", "component", "need", "main", "before",
-                                                    (F.col("after") - F.col("before")).alias("after"), F.col("s.edit").alias("edit")))
+                          .filter("s.mixed").select("hub", "id", "component", "need", "main", F.col("s.edit").alias("edit"),
+                                                    (F.col("size") - F.col("before")).alias("left")))
     # Every pair has a side outside the component of the least edited document, which is mostly the large one.
-    other = first.filter("component != main").select("hub", "edit", *(F.col(c).alias(f"_{c}") for c in ("id", "component", "need", "before", "after")))
-    # They share at most what both have before and from this edit on.
-    most = F.least("before", "_before") + F.least("after", "_after")
+    other = first.filter("component != main").select("hub", "edit", *(F.col(c).alias(f"_{c}") for c in ("id", "component", "need", "left")))
+    # At the first edit that two documents share, all that they share is still left in both.
     met = first.join(other, ["hub", "edit"]).filter(
         (F.col("component") != F.col("_component")) & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("_id")))
-        & (F.col("need") + F.col("_need") <= 2 * (100 + percent) * most))
+        & (F.col("need") + F.col("_need") <= 2 * (100 + percent) * F.least("left", "_left")))
     return plain.unionAll(met.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"))).distinct()
 
 
