@@ -73,3 +73,13 @@ def test_dispatch_plan_laws(spark):
     assert {(r.batch, r.delay_seconds) for r in single} == {(0, 3 * 3600)}
     rec = campaign.gateway_records(campaign.dispatch_plan(rows, 1, 2, 5)).filter(F.col("campaign_id") == "d").first()
     assert rec.record == "[0911]\ndstaddr=0911\nsmbody=m\ndlvtime=3600\n"
+
+
+def test_no_task_holds_all_message_ids(spark):
+    rows = spark.createDataFrame([("c", 0, "0911")], "campaign_id string, line_no int, phone string")
+    replies = spark.createDataFrame([("c", 0, "[0911]" + CRLF + "msgid=0000000001" + CRLF)], "campaign_id string, batch_no int, reply string")
+    out = campaign.attach_msgids(rows, campaign.parse_replies(replies))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    assert plan.rindex("REPARTITION_BY_COL") > plan.rindex("Generate")  # replies are dealt out before they are cut
+    assert [r.new_msgid for r in out.collect()] == ["0000000001"]

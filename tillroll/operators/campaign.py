@@ -117,7 +117,11 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     blocks 'phone]rest' (linear in its length); the blocks are exploded - small rows,
     never copies of the reply - and the first block / first id block of each
     (reply, phone) is chosen by an aggregate.
+
+    The replies are dealt out before they are cut: stored together they are small, but one
+    task that cut a whole file of them would have to sort all their recipients.
     """
+    replies = replies.select("campaign_id", "batch_no", "reply").repartition("campaign_id", "batch_no")
     blocks = F.split(F.col("reply"), r"\[")
     exploded = replies.select("campaign_id", "batch_no",
                               F.posexplode(F.slice(blocks, 2, F.greatest(F.size(blocks) - 1, F.lit(0))))
@@ -142,12 +146,13 @@ def attach_msgids(rows: DataFrame, parsed: DataFrame) -> DataFrame:
     that text when it lacks a leading 0; the highest batch wins; no id gives '-'.
 
     Each reply phone is expanded to the recipient spellings it matches, so the join is
-    an equi-join on (campaign_id, phone)."""
+    an equi-join on (campaign_id, phone). There are as many ids as recipients, which the size of
+    the reply texts doesn't tell, so both sides are merged and no task holds all ids."""
     p = F.col("phone")
     stripped = F.substring(p, 2, 1 << 30)
     spellings = F.array_distinct(F.array(p, F.when(p.startswith("0") & ~stripped.startswith("0"), stripped)))
     cand = (parsed.select("campaign_id", "batch_no", "msgid", F.explode(spellings).alias("_cand"))
             .filter(F.col("_cand").isNotNull())
             .groupBy("campaign_id", "_cand").agg(F.max(F.struct("batch_no", "msgid")).alias("_b")))
-    joined = rows.join(cand, (rows.campaign_id == cand.campaign_id) & (rows.phone == cand._cand), "left")
+    joined = rows.join(cand.hint("merge"), (rows.campaign_id == cand.campaign_id) & (rows.phone == cand._cand), "left")
     return joined.select(rows["*"], F.coalesce(F.col("_b.msgid"), F.lit("-")).alias("new_msgid"))
