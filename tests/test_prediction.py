@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +151,13 @@ def test_backtest_compares_forecast_and_purchases(spark):
     assert {(*k, f): r[f] for k, r in got.items() for f in ("customers", "actual") if r[f]} == +expected
     assert got["once", 0].actual == 0 and 0 <= got["once", 0].expected < 1
     assert all(0 < r.expected < 3 * r.customers for k, r in got.items() if k[0] == "t")
+
+
+def test_likelihoods_compute_each_purchase_count_once(monkeypatch):
+    computed, log_gamma = [], pr.np_log_gamma
+    monkeypatch.setattr(pr, "np_log_gamma", lambda z: computed.append(np.size(z)) or log_gamma(z))
+    n, points = 1000, np.array([0.5, 1.0, 2.0])
+    x = np.arange(n) % 4
+    pr.bgnbd_loglik_np(pd.DataFrame({"x": x, "tx": x * 7, "t_obs": x * 7 + np.arange(n)}), dict.fromkeys(pr.BGNBD_PARAMS, points))
+    pr.gg_loglik_np(pd.DataFrame({"x": x + 1, "m": np.arange(n) + 1.0}), dict.fromkeys(pr.GG_PARAMS, points))
+    assert max(computed) == 4 * len(points)

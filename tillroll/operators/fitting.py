@@ -101,7 +101,9 @@ class PenalisedFit:
         # Every evaluation is a new small job over ``data``: cut the lineage once, into
         # the cluster's shared checkpoint folder so a lost executor costs nothing.
         checkpoint_dir(data.sparkSession)
-        self.data = data.checkpoint(eager=True)
+        # Dealt out in order, so that there are no more tasks than the data need, and each scores long
+        # stretches of few groups instead of a piece of every group.
+        self.data = data.repartitionByRange(*data.columns).sortWithinPartitions(group).checkpoint(eager=True)
         self.group = group
         self.names = list(names)
         self.loglik = loglik

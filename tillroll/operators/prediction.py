@@ -73,6 +73,22 @@ def _softplus(z: Column) -> Column:
     return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
 
 
+def _per_count(fn, counts):
+    """``fn`` of a column of purchase counts, computed once for each of the few distinct ones."""
+    import numpy as np
+
+    distinct, row = np.unique(counts, return_inverse=True)
+    return fn(distinct[:, None])[row.ravel()]
+
+
+def _log_sum(rows, trial):
+    """log(trial + rows), computed once for each distinct trial value: most trial points share theirs."""
+    import numpy as np
+
+    distinct, point = np.unique(trial, return_inverse=True)
+    return np.log(distinct[None, :] + rows)[:, point.ravel()]
+
+
 def bgnbd_loglik_np(pdf, p):
     """Per-customer BG/NBD log-likelihood for a pandas batch (columns x, tx, t_obs) and
     arrays of trial parameters; returns a (rows x points) array. x is an integer, so
@@ -83,11 +99,15 @@ def bgnbd_loglik_np(pdf, p):
     tx = pdf["tx"].to_numpy(dtype=float)[:, None]
     t = pdf["t_obs"].to_numpy(dtype=float)[:, None]
     r, alpha, a, b = (np.asarray(p[n], dtype=float)[None, :] for n in BGNBD_PARAMS)
-    ll = (np_log_gamma(r + x) - np_log_gamma(r) + np_log_gamma(b + x) - np_log_gamma(b)
-          - np_log_gamma(a + b + x) + np_log_gamma(a + b) + r * np.log(alpha) - (r + x) * np.log(alpha + t))
+    log_t = _log_sum(t, alpha)
+    ll = _per_count(lambda n: np_log_gamma(r + n) - np_log_gamma(r) + np_log_gamma(b + n) - np_log_gamma(b)
+                    - np_log_gamma(a + b + n) + np_log_gamma(a + b) + r * np.log(alpha), x) - (r + x) * log_t
+    back = x[:, 0] > 0  # only these customers bought again
     with np.errstate(divide="ignore", invalid="ignore"):
-        z = np.log(a) - np.log(np.where(x > 0, b + x - 1.0, 1.0)) + (r + x) * (np.log(alpha + t) - np.log(alpha + tx))
-    return ll + np.where(x > 0, np.logaddexp(0.0, z), 0.0)
+        log_tx = _log_sum(tx[back], alpha)
+        z = _per_count(lambda n: np.log(a) - np.log(b + n - 1.0), x[back]) + (r + x[back]) * (log_t[back] - log_tx)
+    ll[back] += np.logaddexp(0.0, z)
+    return ll
 
 
 def _expected_by_sum(r: Column, a: Column, b: Column, s: Column, t: Column) -> Column:
@@ -147,8 +167,8 @@ def gg_loglik_np(pdf, p):
     m = pdf["m"].to_numpy(dtype=float)[:, None]
     pp, q, g = (np.asarray(p[n], dtype=float)[None, :] for n in GG_PARAMS)
     px = pp * x
-    return (np_log_gamma(px + q) - np_log_gamma(px) - np_log_gamma(q) + q * np.log(g)
-            + (px - 1.0) * np.log(m) + px * np.log(x) - (px + q) * np.log(g + x * m))
+    ll = _per_count(lambda n: np_log_gamma(pp * n + q) - np_log_gamma(pp * n) - np_log_gamma(q) + q * np.log(g), x)
+    return ll + (px - 1.0) * np.log(m) + px * np.log(x) - (px + q) * _log_sum(x * m, g)
 
 
 def _param_cols(df: DataFrame, params, names) -> tuple[DataFrame, dict[str, Column]]:
