@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import byte_bpe, near_duplicates, secrets, string_tiling, toxicity
+from tillroll.llm.id_lists import drop_listed
 from tillroll.llm.vocabulary import tokenizer_file
 from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import read_table
@@ -25,7 +26,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near duplicates stays."""
     gone = near_duplicates.group_near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return drop_listed(docs, gone, "doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_rows
 from tillroll.llm.components import components
+from tillroll.llm.id_lists import keep_listed
 from tillroll.sources.scratch import Scratch
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -119,7 +120,7 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int, key: str, text: s
         sketcher = Sketcher(words)
         return lambda keys, texts: (keys, [sketcher.shingles(t).view(np.int64) for t in texts])
 
-    wanted = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi")
+    wanted = keep_listed(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")), ids, "id")
     return map_rows(wanted, ["id", "text"], schema, make).dropDuplicates(["id"])
 
 
@@ -228,7 +229,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hu
     scratch.drop("sketches")
     meets = peers.groupBy("id").agg(F.sum("n").alias("meets"))
     peers = scratch.store("peers", peers.drop("n").join(meets, "id").withColumn("component", F.col("id")))
-    sets = scratch.store("sets", _shingle_sets(docs, peers.select("id").distinct(), words, key, text))
+    sets = scratch.store("sets", _shingle_sets(docs, peers, words, key, text))
 
     joined = components(_linked(_star_pairs(peers, 1, percent), sets, percent))
     peers = _undecided(peers, joined, scratch)
