@@ -30,6 +30,30 @@ def test_followups_count_first_purchases(spark):
     assert got == {("tea", "cup", 4, 1): (0.25, 0.333333), ("cup", "tea", 3, 1): (0.333333, 0.333333)}
 
 
+def test_followups_compute_the_master_once(spark):
+    master = spark.range(20).selectExpr("'t' tenant", "string(id % 5) phone", "string(id % 3) product_name", "timestamp_ntz '2019-01-01' order_date")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = targeting.product_followups(master)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("Range (") == 1
+
+
+def test_followups_of_repeated_and_unknown_rows(spark):
+    rows = [("t", "1", "tea", 1), ("t", "1", "tea", 1), ("t", "1", "cup", 2), ("t", "1", "", 3), ("t", "2", "cup", None), (None, "1", "tea", 1), (None, "1", "cup", 2),
+            ("u", "1", "cup", 4), ("u", "1", "tea", 5), ("u", "2", "tea", 4), ("u", "2", "cup", 5)]
+    master = spark.createDataFrame([(t, p, name, d and when(f"2019-01-0{d}")) for t, p, name, d in rows],
+                                   "tenant string, phone string, product_name string, order_date timestamp_ntz")
+    got = {tuple(r) for r in targeting.product_followups(master).collect()}
+    assert got == {("t", "tea", "cup", 1, 1, 1.0, 1.0), ("t", "tea", "", 1, 1, 1.0, 1.0), ("t", "cup", "", 1, 1, 1.0, 1.0),
+                   ("u", "cup", "tea", 2, 1, 0.5, 0.5), ("u", "tea", "cup", 2, 1, 0.5, 0.5)}
+
+
 def test_failures_count_from_the_last_message_that_arrived(spark):
     lists = spark.createDataFrame([(c, "t", "sent", when(f"2019-01-0{d}")) for c, d in (("a", 1), ("b", 2), ("c", 3))]
                                   + [("d", "t", "sent", None), ("e", "t", "draft", when("2019-01-09"))],

product_followups: compute the order master once

Symptom: the query shuffled far more than it read and scanned the order lines once for each of its figures.
Evidence: over 0.06 GB (2.5 million lines) the plan computed the master three times, 489 MB were written to shuffles and 537 MB read, 1956 CPU seconds a GB; every pair of products was also counted once per direction.
Fix: buyers and customers are counted on the rows that are dealt out by customer for the pairs anyway, and two products of a customer meet once for both directions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1942 -> 1220 s, shuffle 3.41 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.31 GB, longest task 41 -> 49 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 9771 -> 5225 s, shuffle 19.18 -> 11.96 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 1.85 GB, longest task 73 -> 70 s, peak JVM execution memory of a task 470 -> 437 MB; with hot keys, at 1 GB of input CPU 1330 -> 868 s, shuffle 1.98 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.30 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -48,20 +48,32 @@ def product_followups(master: DataFrame) -> DataFrame:
 
     ``share`` relates them to the buyers of the first, ``lift`` compares that with the share of all customers who have
     the second. A customer counts once per pair, by the first purchase of each product.
+
+    Two products of a customer meet once, for both directions. The starts are dealt out by customer for that, and
+    buyers and customers are counted on the same rows, so the master is computed once.
     """
     starts = (purchases(master).filter("product_name is not null")
-              .groupBy(*CUSTOMER, F.col("product_name").alias("product")).agg(F.min("order_date").alias("start")))
-    buyers = starts.groupBy("tenant", "product").agg(F.count(F.lit(1)).alias("buyers"))
-    customers = starts.select(*CUSTOMER).distinct().groupBy("tenant").agg(F.count(F.lit(1)).alias("customers"))
-    later = starts.select(*CUSTOMER, F.col("product").alias("next_product"), F.col("start").alias("next_start"))
-    pairs = (starts.join(later, list(CUSTOMER)).filter("next_start > start")
-             .groupBy("tenant", "product", "next_product").agg(F.count(F.lit(1)).alias("followers")))
+              .groupBy(*CUSTOMER, F.col("product_name").alias("product")).agg(F.min("order_date").alias("start"))
+              .filter("start is not null"))
+    # Each customer has one start with the number 1, so these count the tenant's customers.
+    number = F.row_number().over(Window.partitionBy(*CUSTOMER).orderBy("start", "product"))
+    counts = (starts.withColumn("number", number).groupBy("tenant", "product")
+              .agg(F.count("start").alias("buyers"), F.count_if(F.col("number") == 1).alias("firsts")))
+    # One row per product is left here, however many customers the tenant has.
+    customers = F.sum("firsts").over(Window.partitionBy("tenant"))
+    products = counts.select("tenant", "product", "buyers", (F.col("buyers") / customers).alias("rate"))
+
+    later, earlier = (F.count_if(F.expr(f"b.start {sign} a.start")) for sign in "><")
+    pairs = (starts.alias("a").join(starts.alias("b"), list(CUSTOMER)).filter("a.product < b.product and a.start != b.start")
+             .groupBy("tenant", "a.product", F.col("b.product").alias("other_product")).agg(later.alias("later"), earlier.alias("earlier")))
+    others = products.withColumnsRenamed({name: f"other_{name}" for name in ("product", "buyers", "rate")})
+    both = F.stack(F.lit(2), "product", "other_product", "buyers", "later", "other_rate",
+                   "other_product", "product", "other_buyers", "earlier", "rate")
     share = F.col("followers") / F.col("buyers")
-    return (pairs.join(buyers, ["tenant", "product"])
-            .join(buyers.select("tenant", F.col("product").alias("next_product"), F.col("buyers").alias("next_buyers")), ["tenant", "next_product"])
-            .join(customers, "tenant")
+    return (pairs.join(products, ["tenant", "product"]).join(others, ["tenant", "other_product"])
+            .select("tenant", both.alias("product", "next_product", "buyers", "followers", "next_rate")).filter("followers > 0")
             .select("tenant", "product", "next_product", "buyers", "followers", share.alias("share"),
-                    (share / (F.col("next_buyers") / F.col("customers"))).alias("lift")))
+                    (share / F.col("next_rate")).alias("lift")))
 
 
 def undeliverable_phones(message_lists: DataFrame, message_rows: DataFrame, polls: DataFrame) -> DataFrame:
