@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import segments as seg
+from tillroll.plans import segment_jobs
 
 AS_OF = "2019-07-01 00:00:00"
 D = dt.datetime
@@ -97,6 +98,20 @@ def test_rule_order_does_not_matter(orders):
     assert kept(orders, a) == kept(orders, list(reversed(a)))
 
 
+def test_build_segment_computes_the_master_once(spark, orders, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        computed.add(1)
+        return row
+
+    master = spark.createDataFrame(orders.rdd.map(count), orders.schema)
+    monkeypatch.setattr(segment_jobs, "master_of", lambda spark, base: master)
+    got = segment_jobs.build_segment(spark, "", AS_OF, days=10, n=0, lo=0.0, hi=5000.0).collect()
+    assert sorted((r.position, r.phone, r.amount) for r in got) == [(0, "3", 1000.0), (1, "1", 50.0), (2, "1", 100.0)]
+    assert computed.value == orders.count()
+
+
 def _exchanges(df):
     plan = df._jdf.queryExecution().executedPlan().toString()
     return plan.count("Exchange"), plan

build_segment: compute the order master once

Symptom: the query shuffled far more than it read and used most of its time on parsing order lines twice.
Evidence: over 0.06 GB (2.5 million lines) 720 MB were written to shuffles and 875 MB read, 2641 CPU seconds a GB; the master was computed for the rules and again for the rows, and the numbering ran the join of both twice.
Fix: a master that comes from raw lines is stored for the job before both read it, and so are the kept rows before they are numbered; a master that is stored already is read as it is.
Effect: at 1 GB of input CPU 2130 -> 1375 s, shuffle 7.85 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.38 GB, longest task 57 -> 51 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10443 -> 5896 s, shuffle 47.37 -> 26.91 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 8.19 GB, longest task 105 -> 84 s, peak JVM execution memory of a task 881 -> 671 MB; with hot keys, at 1 GB of input CPU 1633 -> 1116 s, shuffle 5.09 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.04 GB, longest task 47 -> 43 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import segments as seg
 from tillroll.operators.indexing import ordered_index
-from tillroll.plans.ingest_jobs import INGEST_ORDER_UPLOAD_SQL, master_of
+from tillroll.plans.ingest_jobs import INGEST_ORDER_UPLOAD_SQL, STORE_SETTING, master_of
+from tillroll.sources.scratch import Scratch
 
 # Default "now" of the segment form; every job takes it as a parameter.
 AS_OF = "2019-07-01 00:00:00"
@@ -19,10 +20,17 @@ def build_segment(spark: SparkSession, base: str, as_of: str = AS_OF, days: int
                   lo: float = 1000.0, hi: float = 50000.0) -> DataFrame:
     """Lapsed frequent buyers within a spend band: latest order at least ``days`` before
     ``as_of``, more than ``n`` distinct order dates, total spend strictly in (lo, hi).
-    Rows are numbered by order date, phone, upload and line."""
+    Rows are numbered by order date, phone, upload and line.
+
+    The rules and the returned rows both read the master, and numbering reads the kept rows twice. So a master that
+    comes from raw lines is stored for the job, and the kept rows are too."""
     master = master_of(spark, base).filter(F.col("phone").isNotNull() & F.col("order_date").isNotNull())
     rules = [seg.Recency("bigger", days, as_of), seg.OrderCount("bigger", n), seg.TotalSpend(lo, hi)]
-    kept = seg.segment(master, rules)
+    scratch = Scratch(spark)
+    if not spark.conf.get(STORE_SETTING, None):
+        master = scratch.store("master", master.select(*ROW_COLUMNS, "buyer_name"))
+    kept = scratch.store("kept", seg.segment(master, rules).select(*ROW_COLUMNS, "buyer_name"))
+    scratch.drop("master")
     out = ordered_index(kept, ["order_date", "phone", "upload_id", "line_no"])
     return out.select("position", "tenant", "order_date", "buyer_name", "phone", "amount")
 
