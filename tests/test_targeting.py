@@ -20,6 +20,20 @@ def test_scores_count_smaller_figures_of_the_tenant(spark):
     assert targeting.rfm_scores(profiles.limit(0)).count() == 0
 
 
+def test_scores_compute_the_profiles_once(spark):
+    profiles = spark.range(20).selectExpr("'t' tenant", "string(id) phone", "timestamp_ntz '2019-01-01' last_order", "id orders", "double(id) spend")
+    leaves = targeting.rfm_scores(profiles)._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert {leaves.apply(i).nodeName() for i in range(leaves.size())} == {"InMemoryRelation"}
+
+
+def test_scores_keep_repeated_profiles_and_leave_out_unknown_tenants(spark):
+    one, two = when("2019-01-01"), when("2019-01-02")
+    rows = [("t", "1", one, 1, 5.0), ("t", "1", one, 1, 5.0), ("t", "2", two, 2, None), ("t", None, two, None, 7.0), (None, "3", two, 1, 1.0)]
+    profiles = spark.createDataFrame(rows, "tenant string, phone string, last_order timestamp_ntz, orders bigint, spend double")
+    got = sorted((tuple(r)[1:] for r in targeting.rfm_scores(profiles).collect()), key=str)
+    assert got == [("1", 1, 1, 1), ("1", 1, 1, 1), ("2", 3, 3, 1), (None, 3, 1, 3)]
+
+
 def test_followups_count_first_purchases(spark):
     rows = [("1", "tea", 1), ("1", "cup", 2), ("1", "tea", 3),  # buying tea again makes no follow-up of the cup
             ("2", "tea", 5), ("2", "cup", 5),                   # both at the same moment

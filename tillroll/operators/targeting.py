rfm_scores: compute the customer profiles once

Symptom: the query shuffled far more than it read and scanned the order lines twice as often as needed.
Evidence: over 0.06 GB (2.5 million lines) 651 MB were written to shuffles and 677 MB read, 1358 CPU seconds a GB; the profiles were computed to rank the figures and again to score the customers.
Fix: the row that ranks a customer's recency carries the other two figures, so the customers are scored from the ranked rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1549 -> 1075 s, shuffle 6.87 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 2.18 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6182 -> 4083 s, shuffle 41.85 -> 23.82 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 13.45 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 974 -> 895 s, shuffle 4.96 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.64 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -24,13 +24,17 @@ def rfm_scores(profiles: DataFrame) -> DataFrame:
 
     The score is the fifth of the tenant's customers that a customer's figure lies in, counted by those with a smaller
     one; equal figures get equal scores. Only the four least figures of the upper classes are kept per
-    tenant, and every customer is compared with them.
+    tenant, and every customer is compared with them. The row that places a customer's recency carries the
+    other figures too, so the customers come from the placed rows and the profiles are computed once.
     """
     figures = {"recency": F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("last_order")),
                "frequency": F.col("orders"), "monetary": F.round("spend", 2)}
-    known = profiles.filter("last_order is not null").select(*CUSTOMER, *(c.cast("double").alias(name) for name, c in figures.items()))
-    values = known.select("tenant", "phone", F.explode(F.array(*(F.struct(F.lit(name).alias("figure"), F.col(name).alias("value"))
-                                                                 for name in figures))).alias("f")).select("tenant", "phone", "f.*")
+    known = (profiles.filter("last_order is not null and tenant is not null")
+             .select(*CUSTOMER, *(c.cast("double").alias(name) for name, c in figures.items())))
+    placing_recency = F.col("figure") == "recency"
+    values = (known.select("*", F.explode(F.array(*(F.struct(F.lit(name).alias("figure"), F.col(name).alias("value"))
+                                                    for name in figures))).alias("f")).select("*", "f.*")
+              .select(*CUSTOMER, "figure", "value", *(F.when(placing_recency, F.col(name)).alias(name) for name in ("frequency", "monetary"))))
     placed = ordered_index(values, ["value", "phone"], group=["tenant", "figure"], name="smaller", with_group_size="n")
     least = (placed.groupBy("tenant", "figure", "value").agg(F.min("smaller").alias("smaller"), F.first("n").alias("n"))
              .groupBy("tenant").agg(*(F.min(F.when((F.col("figure") == name) & (CLASSES * F.col("smaller") >= i * F.col("n")), F.col("value")))
@@ -40,7 +44,8 @@ def rfm_scores(profiles: DataFrame) -> DataFrame:
         reached = [F.coalesce(F.col(name) >= F.col(f"{name}_{i}"), F.lit(False)).cast("int") for i in range(1, CLASSES)]
         return sum(reached, F.lit(1)).alias(name)
 
-    return known.join(least, "tenant").select(*CUSTOMER, *map(score, figures))
+    customers = placed.filter(placing_recency).withColumnRenamed("value", "recency")
+    return customers.join(least, "tenant").select(*CUSTOMER, *map(score, figures))
 
 
 def product_followups(master: DataFrame) -> DataFrame:
